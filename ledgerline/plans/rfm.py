@@ -121,11 +121,9 @@ def rfm_segments(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
                    "r_score", "f_score", "m_score", "rfm_total", "rfm_segment")
 
 
-@shop_query
-def rfm_segment_summary(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
-    """Size and mean recency, frequency and monetary value per segment, means
-    rounded to one place with ties to the even digit."""
-    seg = segment(score(_metrics_with_customers(t, as_of)))
+def segment_summary_of(seg: DataFrame) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each segment of a
+    scored population, means rounded exactly to one place, ties to even."""
     summary = seg.groupBy("rfm_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("recency_days").alias("r_sum"),
@@ -139,11 +137,21 @@ def rfm_segment_summary(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
         round_ratio("m_sum", "m_n", 1, factor=1, half_even=True).alias("avg_monetary"))
 
 
+def segment_counts_of(seg: DataFrame) -> DataFrame:
+    return seg.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+@shop_query
+def rfm_segment_summary(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Size and mean recency, frequency and monetary value per segment, means
+    rounded to one place with ties to the even digit."""
+    return segment_summary_of(segment(score(_metrics_with_customers(t, as_of))))
+
+
 @shop_query
 def rfm_segment_counts(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Number of customers in each RFM segment present."""
-    seg = segment(score(_metrics_with_customers(t, as_of)))
-    return seg.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
+    return segment_counts_of(segment(score(_metrics_with_customers(t, as_of))))
 
 
 @shop_query
@@ -221,7 +229,8 @@ def approx_rfm_scores(t: ShopTables, as_of: dt.date = RFM_AS_OF,
     """RFM quartile scores from approximate cut points, for populations too
     large to rank exactly: no global sort, one pass per score over the rows."""
     checkpoint_root(t.spark)
-    metrics = metrics_from_lines(_rfm_lines(t), as_of).checkpoint(eager=True)
+    metrics = _metrics_with_customers(t, as_of).select(
+        "customer_id", "recency_days", "frequency", "monetary").checkpoint(eager=True)
     scored = approx_tile(metrics, "recency_days", True, 4, "r_score", sample_rows)
     scored = approx_tile(scored, "frequency", False, 4, "f_score", sample_rows)
     scored = approx_tile(scored, "monetary", False, 4, "m_score", sample_rows)
