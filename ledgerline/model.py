@@ -77,30 +77,62 @@ CODED_COLUMNS = (
 RFM_AS_OF = dt.date(2026, 1, 1)
 
 
-@dataclass(frozen=True)
 class ShopTables:
-    """The four shop tables as lazily read DataFrames."""
+    """The four shop tables as lazily read DataFrames.
+
+    Tables are opened on first use with their declared schemas, so a report
+    touches only the tables it joins and no Parquet footers are read just to
+    infer types.
+    """
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    items: DataFrame
+    def __init__(self, spark: SparkSession, folder: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
+        self._spark = spark
+        self._folder = folder.rstrip("/") if folder else None
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "ShopTables":
-        """Read ``<folder>/<table>.parquet`` for each of the four tables."""
-        def load(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        return cls(load("customers"), load("products"), load("shop_orders"),
-                   load("order_items"))
+        """Tables stored as ``<folder>/<table>.parquet`` (a file or a folder of files)."""
+        return cls(spark, folder)
+
+    @classmethod
+    def of(cls, customers: DataFrame, products: DataFrame, orders: DataFrame,
+           items: DataFrame) -> "ShopTables":
+        """Tables given as DataFrames, for example rows built in memory."""
+        return cls(orders.sparkSession, frames={"customers": customers, "products": products,
+                                                "shop_orders": orders, "order_items": items})
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._folder is None:
+                raise KeyError(f"no {name} table given")
+            self._frames[name] = self._spark.read.schema(SCHEMAS[name]).parquet(
+                f"{self._folder}/{name}.parquet")
+        return self._frames[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def items(self) -> DataFrame:
+        return self.table("order_items")
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {"customers": self.customers, "products": self.products,
-                "shop_orders": self.orders, "order_items": self.items}
+        return {name: self.table(name) for name in TABLE_NAMES}
 
     @property
     def spark(self) -> SparkSession:
-        return self.orders.sparkSession
+        return self._spark
 
 
 def shop_query(fn):

@@ -5,10 +5,10 @@ sharing a key are whole copies, so dropping repeats by key is the same as
 dropping exact repeats, and it only has to hash the key.
 
 Joins are arranged so the line table, the largest, is shuffled once: orders
-and lines meet on ``order_id`` and repeats are then dropped on
-``(order_id, order_item_id)``. That aggregate is already satisfied by the
-join's hash partitioning on ``order_id``, so it adds no exchange, and every
-later roll-up to order grain is free as well.
+and lines meet on ``order_id`` and repeated joined rows are then dropped.
+That aggregate groups on columns that include ``order_id``, so the join's
+hash partitioning on ``order_id`` already satisfies it and it adds no
+exchange; every later roll-up to order grain is free as well.
 """
 
 from __future__ import annotations
@@ -21,8 +21,17 @@ from ledgerline.model import ShopTables
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key value; equal keys hold whole copies, so this drops exact repeats."""
-    return df.dropDuplicates([key])
+    """One row per key value of a projection that includes ``key``.
+
+    Rows with equal keys are whole copies, so dropping repeated projected rows
+    leaves one row per key. ``distinct()`` groups on all projected columns,
+    which keeps Spark in hash aggregation; ``dropDuplicates([key])`` would
+    carry the other columns through ``first()``, which falls back to a
+    sort-based aggregate for strings.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key} must be one of the projected columns {df.columns}")
+    return df.distinct()
 
 
 def completed_orders(t: ShopTables, *columns: str, dated: bool = False,
@@ -51,8 +60,7 @@ def join_lines(orders: DataFrame, t: ShopTables, *item_columns: str,
     wanted = ["order_id", "order_item_id"] + [
         c for c in item_columns if c not in ("order_id", "order_item_id")]
     items = t.items.select(*wanted)
-    joined = orders.join(items, "order_id", how)
-    return joined.dropDuplicates(["order_id", "order_item_id"])
+    return orders.join(items, "order_id", how).distinct()
 
 
 def customers_once(t: ShopTables, *columns: str) -> DataFrame:

@@ -62,8 +62,33 @@ def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
     return F.when(rank <= big, first).otherwise(rest).cast("long")
 
 
+#: Populations up to this many rows are ranked by one task with the built-in
+#: window; a few million narrow rows sort comfortably in one executor.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def add_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int,
+              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add one equal-size tile column per entry of ``orders`` (name -> total order).
+
+    The row count is checked first. Up to ``single_task_rows`` rows, built-in
+    ``ntile`` windows rank them in one task, which avoids writing checkpoints
+    for a small population; above it every tile uses the distributed rank.
+    Both give the same tiles.
+    """
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    if base.count() <= single_task_rows:
+        return base.select("*", *[F.ntile(tiles).over(Window.orderBy(*order)).cast("long").alias(name)
+                                  for name, order in orders.items()])
+    for name, order in orders.items():
+        base = add_tile(base, order, tiles, name)
+    return base
+
+
 def add_tile(df: DataFrame, order_by: Sequence[Column], tiles: int, out: str) -> DataFrame:
-    """Add ``out`` = equal-size tile (like SQL NTILE) in the total order ``order_by``."""
+    """Add ``out`` = equal-size tile (like SQL NTILE) in the total order ``order_by``,
+    ranked without gathering the rows into one task."""
     ranked = global_rank(df, order_by, "_tile_rank", "_tile_total")
     return (ranked.withColumn(out, tile_of_rank(F.col("_tile_rank"), F.col("_tile_total"), tiles))
             .drop("_tile_rank", "_tile_total"))

@@ -35,7 +35,7 @@ def value_mappings(t: ShopTables) -> DataFrame:
     for table, column, domain in CODED_COLUMNS:
         key = KEYS[table]
         odd = tables[table].where(F.col(column).isNotNull() & ~F.col(column).isin(*domain))
-        odd = odd.select(key, F.col(column).alias("raw_value")).dropDuplicates([key])
+        odd = odd.select(key, F.col(column).alias("raw_value")).distinct()
         counts = odd.groupBy("raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
         frames.append(counts.select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_value",
@@ -68,7 +68,7 @@ def line_reason(t: ShopTables) -> DataFrame:
     """Distinct order lines with the first rule they break, or null."""
     order_keys = t.orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
     lines = t.items.join(order_keys, "order_id", "left")
-    lines = lines.dropDuplicates(["order_id", "order_item_id"])
+    lines = lines.distinct()
     product_keys = t.products.select("product_id", F.lit(True).alias("_product_known"))
     lines = lines.join(product_keys, "product_id", "left")
     reason = (F.when(F.col("_order_known").isNull(), "orphan_order")

@@ -68,7 +68,7 @@ def orphan_rows(t: ShopTables) -> DataFrame:
     for relation, child, child_key, fk, parent, pk in relations:
         refs = child.where(F.col(fk).isNotNull()).select(child_key, fk)
         parents = parent.select(F.col(pk).alias(fk))
-        missing = refs.join(parents, fk, "left_anti").dropDuplicates([child_key])
+        missing = refs.join(parents, fk, "left_anti").distinct()
         frames.append(missing.select(F.lit(relation).alias("relation"),
                                      F.col(child_key).alias("key"),
                                      F.col(fk).alias("missing_key")))
@@ -108,7 +108,7 @@ def domain_violations(t: ShopTables) -> DataFrame:
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                              expr.alias("bad_value")) for c, expr in rules]))
         bad = df.select(key, pairs.alias("v")).select(key, "v.column_name", "v.bad_value")
-        bad = bad.where(F.col("bad_value").isNotNull()).dropDuplicates([key, "column_name"])
+        bad = bad.where(F.col("bad_value").isNotNull()).distinct()
         counts = bad.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("n_rows"))
         frames.append(counts.select(F.lit(name).alias("table_name"), "column_name",
                                     "bad_value", "n_rows"))
@@ -120,7 +120,7 @@ def orders_without_lines(t: ShopTables) -> DataFrame:
     """Orders of any status or date that no order line refers to."""
     orders = t.orders.select("order_id", "status", "order_date")
     referenced = t.items.select("order_id")
-    return orders.join(referenced, "order_id", "left_anti").dropDuplicates(["order_id"])
+    return orders.join(referenced, "order_id", "left_anti").distinct()
 
 
 @shop_query
@@ -129,9 +129,9 @@ def orders_before_signup(t: ShopTables) -> DataFrame:
     orders = t.orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", "order_date")
     customers = t.customers.where(F.col("signup_date").isNotNull()).select(
-        "customer_id", "signup_date").dropDuplicates(["customer_id"])
+        "customer_id", "signup_date").distinct()
     early = orders.join(customers, "customer_id").where(F.col("order_date") < F.col("signup_date"))
-    early = early.dropDuplicates(["order_id"])
+    early = early.distinct()
     return early.select("order_id", "customer_id", "order_date", "signup_date",
                         F.datediff("signup_date", "order_date").cast("long").alias("days_early"))
 
@@ -142,7 +142,7 @@ def unit_price_mismatches(t: ShopTables) -> DataFrame:
     lines = t.items.select("order_item_id", "product_id", "unit_price")
     prices = t.products.select("product_id", "price")
     diff = lines.join(prices, "product_id").where(F.col("unit_price") != F.col("price"))
-    diff = diff.dropDuplicates(["order_item_id"])
+    diff = diff.distinct()
     return diff.select("order_item_id", "product_id",
                        F.col("unit_price").cast("double").alias("unit_price"),
                        F.col("price").cast("double").alias("price"),

@@ -123,7 +123,7 @@ def monthly_active_customers(t: ShopTables) -> DataFrame:
     """Distinct buying customers and distinct completed orders per month
     (orders alone; orders without a customer count as orders only)."""
     orders = completed_orders(t, "customer_id", "order_date", dated=True)
-    orders = orders.dropDuplicates(["order_id"]).withColumn("year_month", year_month("order_date"))
+    orders = orders.distinct().withColumn("year_month", year_month("order_date"))
     per_customer = orders.groupBy("year_month", "customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"))
     return per_customer.groupBy("year_month").agg(

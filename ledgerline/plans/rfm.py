@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import line_revenue, round_ratio
 from ledgerline.model import RFM_AS_OF, ShopTables, shop_query
 from ledgerline.operators.lines import completed_orders, customers_once, join_lines
-from ledgerline.operators.ranking import add_tile
+from ledgerline.operators.ranking import add_tiles
 from ledgerline.session import checkpoint_root
 
 SEGMENT_ORDER = ("Champions", "Loyal", "Recent", "Potential Loyalist", "At Risk", "Lost",
@@ -81,12 +81,11 @@ def monetary_order() -> list[Column]:
 def score(metrics: DataFrame) -> DataFrame:
     """Add r_score, f_score and m_score: equal-size quartiles, 4 always best.
 
-    Each score re-sorts the already materialised rows of the previous one, so
-    the upstream joins run once.
+    The metrics are materialised once, so the upstream joins run once whichever
+    ranking path the population size selects.
     """
-    scored = add_tile(metrics, recency_order(), 4, "r_score")
-    scored = add_tile(scored, frequency_order(), 4, "f_score")
-    return add_tile(scored, monetary_order(), 4, "m_score")
+    return add_tiles(metrics, {"r_score": recency_order(), "f_score": frequency_order(),
+                               "m_score": monetary_order()}, 4)
 
 
 def segment_label() -> Column:

@@ -69,7 +69,7 @@ class BatchChanges:
             rows = batch.where(F.col(TAG) == table).select(
                 *[F.col(f"{table}__{c}").alias(c) for c in cols])
             old = _read_or_empty(self.spark, f"{store}/base/{table}", SCHEMAS[table])
-            fresh = rows.dropDuplicates([key]).join(old.select(key), key, "left_anti")
+            fresh = rows.distinct().join(old.select(key), key, "left_anti")
             self.new[table] = fresh.checkpoint(eager=True)
             self.old[table] = old
 
