@@ -64,9 +64,13 @@ def join_lines(orders: DataFrame, t: ShopTables, *item_columns: str,
 
 
 def customers_once(t: ShopTables, *columns: str) -> DataFrame:
-    """Customers with exact repeats dropped, projected to ``columns``."""
+    """Customers with exact repeats dropped, projected to ``columns``.
+
+    Hash-partitioning on customer_id first lets one exchange serve both the
+    dedup and the join on customer_id that always follows.
+    """
     cols = ["customer_id"] + [c for c in columns if c != "customer_id"]
-    return distinct_by_key(t.customers.select(*cols), "customer_id")
+    return distinct_by_key(t.customers.select(*cols).repartition("customer_id"), "customer_id")
 
 
 def products_columns(t: ShopTables, *columns: str) -> DataFrame:

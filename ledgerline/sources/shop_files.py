@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": "false",
@@ -63,17 +62,27 @@ def export_csv_tables(spark: SparkSession, folder: str, dest: str | None = None)
     return _counts({name: spark.read.parquet(table_path(folder, name)) for name in TABLE_NAMES})
 
 
+#: Stand-in the reader gives a quoted empty field (""), so that it stays an
+#: empty string instead of becoming null like an unquoted empty field.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_table(spark: SparkSession, csv_folder: str, name: str) -> DataFrame:
     """Read one CSV folder with the declared schema.
 
     The header must name the declared columns (checked, not assumed); a
     malformed record or a value that does not fit its type fails the job.
+    An unquoted empty field is null and a quoted one ("") an empty string.
     Multi-line parsing keeps quoted line breaks; it reads each file in one
     task, so parallelism comes from the writer's many part files.
     """
-    return (spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("multiLine", "true")
-            .option("enforceSchema", "false").csv(f"{csv_folder.rstrip('/')}/{name}"))
+    schema = SCHEMAS[name]
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+          .option("mode", "FAILFAST").option("multiLine", "true")
+          .option("enforceSchema", "false").csv(f"{csv_folder.rstrip('/')}/{name}"))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def read_csv_tables(spark: SparkSession, csv_folder: str) -> DataFrame:
