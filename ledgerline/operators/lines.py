@@ -56,11 +56,18 @@ def join_lines(orders: DataFrame, t: ShopTables, *item_columns: str,
 
     With ``how="left"`` orders without lines keep one row whose line columns
     are null.
+
+    Orders and lines are both fact tables that grow with the data, so the
+    join is kept a shuffle join on order_id (the ``merge`` hint) even when a
+    small sample of orders would fit a broadcast: the dedup and every
+    order-grain roll-up after it reuse that partitioning, and the join work
+    is spread over the shuffle partitions instead of the tasks that scan the
+    line files.
     """
     wanted = ["order_id", "order_item_id"] + [
         c for c in item_columns if c not in ("order_id", "order_item_id")]
     items = t.items.select(*wanted)
-    return orders.join(items, "order_id", how).distinct()
+    return orders.hint("merge").join(items, "order_id", how).distinct()
 
 
 def customers_once(t: ShopTables, *columns: str) -> DataFrame:
