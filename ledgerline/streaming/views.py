@@ -54,6 +54,40 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+#: A micro-batch side up to this many rows is broadcast into joins with the
+#: stored history, so the history is scanned but never shuffled. Above it the
+#: join falls back to a shuffle join.
+BROADCAST_ROWS = 5_000_000
+
+
+def _small(df: DataFrame) -> DataFrame | None:
+    """``df`` marked for broadcast when its counted size is within the bound."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else None
+
+
+def join_into(history: DataFrame, batch_side: DataFrame, keys: list[str] | str) -> DataFrame:
+    """Inner join of a (small) batch-derived frame with a (large) stored frame."""
+    small = _small(batch_side)
+    if small is not None:
+        return history.join(small, keys)
+    return batch_side.join(history, keys)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys are absent from ``stored``.
+
+    The stored keys that occur in the batch are found with a semi-join
+    against the broadcast batch keys, then removed from the batch: the stored
+    table is read once and not shuffled.
+    """
+    batch_keys = rows.select(*keys).distinct()
+    small = _small(batch_keys)
+    if small is None:
+        return rows.join(stored.select(*keys), keys, "left_anti")
+    found = stored.select(*keys).join(small, keys, "left_semi")
+    return rows.join(found, keys, "left_anti")
+
+
 class BatchChanges:
     """The rows of one micro-batch that are new to each stored base table,
     next to the stored rows as they were before the batch."""
@@ -69,7 +103,7 @@ class BatchChanges:
             rows = batch.where(F.col(TAG) == table).select(
                 *[F.col(f"{table}__{c}").alias(c) for c in cols])
             old = _read_or_empty(self.spark, f"{store}/base/{table}", SCHEMAS[table])
-            fresh = rows.distinct().join(old.select(key), key, "left_anti")
+            fresh = not_stored(rows.distinct(), old, [key])
             self.new[table] = fresh.checkpoint(eager=True)
             self.old[table] = old
 
@@ -83,7 +117,7 @@ class BatchChanges:
         for table, rows in self.new.items():
             old_keys = _read_or_empty(self.spark, f"{self.store}/base/{table}",
                                       SCHEMAS[table]).select(KEYS[table])
-            rows.join(old_keys, KEYS[table], "left_anti").write.mode("append").parquet(
+            not_stored(rows, old_keys, [KEYS[table]]).write.mode("append").parquet(
                 f"{self.store}/base/{table}")
 
 
@@ -111,8 +145,7 @@ def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: D
     fresh_sets = {}
     for name, keys in key_sets.items():
         seen = _read_or_empty(spark, f"{store}/seen/{name}", keys.schema)
-        fresh_sets[name] = keys.distinct().join(seen, keys.columns, "left_anti").checkpoint(
-            eager=True)
+        fresh_sets[name] = not_stored(keys.distinct(), seen, keys.columns).checkpoint(eager=True)
     old, last = latest_result(spark, store)
     if last < batch_id:
         parts = [sums] + [fresh.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
@@ -145,28 +178,55 @@ def run_view(spark: SparkSession, folder: str, job: str, tables: list[str],
     return store
 
 
-def _new_line_pairs(ch: BatchChanges, orders: Callable[[DataFrame], DataFrame],
-                    item_cols: list[str]) -> DataFrame:
-    """(order, line) pairs that exist for the first time: new lines with any
-    order, and stored lines with new orders."""
+#: Tables in join order; neighbours share the key between them.
+CHAIN = ["customers", "shop_orders", "order_items", "products"]
+LINKS = {("customers", "shop_orders"): "customer_id", ("shop_orders", "order_items"): "order_id",
+         ("order_items", "products"): "product_id"}
+
+
+def delta_join(ch: BatchChanges, shape: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Joined rows that exist for the first time after this batch.
+
+    ``shape`` maps each joined table (a contiguous stretch of ``CHAIN``) to
+    its projection. By the delta rule the new joined rows are the union, over
+    the tables T_i with new rows, of T_1_old .. T_(i-1)_old x new T_i x
+    T_(i+1)_all .. T_k_all. Each term starts from the new rows and walks the
+    chain outwards, broadcasting the growing batch side into each stored
+    table while its counted size allows.
+    """
+    tables = [t for t in CHAIN if t in shape]
+    terms = []
+    for i, table in enumerate(tables):
+        if not ch.has_new(table):
+            continue
+        acc = shape[table](ch.new[table])
+        order = list(reversed(range(i))) + list(range(i + 1, len(tables)))
+        for j in order:
+            other = tables[j]
+            history = shape[other](ch.old[other] if j < i else ch.all(other))
+            link = LINKS[(other, tables[j + 1])] if j < i else LINKS[(tables[j - 1], other)]
+            acc = join_into(history, acc, link)
+        terms.append(acc)
+    if not terms:
+        acc = shape[tables[0]](ch.old[tables[0]])
+        for j in range(1, len(tables)):
+            acc = acc.join(shape[tables[j]](ch.old[tables[j]]), LINKS[(tables[j - 1], tables[j])])
+        return acc.limit(0)
+    columns = terms[0].columns
+    return reduce(lambda a, b: a.unionByName(b), [term.select(*columns) for term in terms])
+
+
+def _line_shape(orders: Callable[[DataFrame], DataFrame], item_cols: list[str]):
     def lines(df: DataFrame) -> DataFrame:
         return df.select("order_id", "order_item_id", *item_cols)
-    pairs = []
-    if ch.has_new("order_items"):
-        pairs.append(lines(ch.new["order_items"]).join(orders(ch.all("shop_orders")), "order_id"))
-    if ch.has_new("shop_orders"):
-        pairs.append(lines(ch.old["order_items"]).join(orders(ch.new["shop_orders"]), "order_id"))
-    if not pairs:
-        empty = lines(ch.old["order_items"]).join(orders(ch.old["shop_orders"]), "order_id")
-        return empty.limit(0)
-    return reduce(lambda a, b: a.unionByName(b), pairs)
+    return {"shop_orders": orders, "order_items": lines}
 
 
 def _monthly_batch(ch: BatchChanges, batch_id: int) -> None:
     def orders(df: DataFrame) -> DataFrame:
         return df.where(completed() & F.col("order_date").isNotNull()).select(
             "order_id", year_month("order_date").alias("year_month"))
-    pairs = _new_line_pairs(ch, orders, ["quantity", "unit_price", "discount"])
+    pairs = delta_join(ch, _line_shape(orders, ["quantity", "unit_price", "discount"]))
     pairs = pairs.withColumn("rev", line_revenue())
     sums = pairs.groupBy("year_month").agg(F.sum("rev").alias("rev"))
     apply_deltas(ch, batch_id, ["year_month"], sums,
@@ -191,8 +251,9 @@ def _category_batch(folder: str):
             return df.where(completed()).select("order_id")
         products = ch.spark.read.parquet(f"{folder.rstrip('/')}/products.parquet").select(
             "product_id", "category")
-        pairs = _new_line_pairs(ch, orders, ["product_id", "quantity", "unit_price", "discount"])
-        pairs = pairs.join(products, "product_id").withColumn("rev", line_revenue())
+        pairs = delta_join(ch, _line_shape(orders, ["product_id", "quantity", "unit_price",
+                                                    "discount"]))
+        pairs = join_into(products, pairs, "product_id").withColumn("rev", line_revenue())
         sums = pairs.groupBy("category").agg(F.sum("rev").alias("rev"),
                                              F.sum("quantity").alias("units_sold"))
         apply_deltas(ch, batch_id, ["category"], sums,
@@ -229,24 +290,8 @@ def _kpi_batch(ch: BatchChanges, batch_id: int) -> None:
     def customers(df):
         return df.select("customer_id").distinct()
 
-    shape = [("order_items", lines), ("shop_orders", orders), ("products", products),
-             ("customers", customers)]
-    joins = {"shop_orders": "order_id", "products": "product_id", "customers": "customer_id"}
-
-    def term(i: int) -> DataFrame:
-        """Rows of table i that are new, joined to stored rows of the tables
-        before it and to all rows of the tables after it."""
-        frames = []
-        for j, (name, proj) in enumerate(shape):
-            source = ch.old[name] if j < i else ch.new[name] if j == i else ch.all(name)
-            frames.append((name, proj(source)))
-        joined = frames[0][1]
-        for name, frame in frames[1:]:
-            joined = joined.join(frame, joins[name])
-        return joined
-
-    terms = [term(i) for i, (table, _) in enumerate(shape) if ch.has_new(table)]
-    tuples = reduce(lambda a, b: a.unionByName(b), terms) if terms else term(0).limit(0)
+    tuples = delta_join(ch, {"customers": customers, "shop_orders": orders,
+                             "order_items": lines, "products": products})
     tuples = tuples.withColumn("g", F.lit(0))
     sums = tuples.groupBy("g").agg(F.sum("line_rev").alias("rev"))
     apply_deltas(ch, batch_id, ["g"], sums,
