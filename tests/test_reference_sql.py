@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 import ledgerline
-from ledgerline.plans import conform, dashboard, products, quality, retention, revenue, rfm
+from ledgerline.plans import (conform, dashboard, operations, products, quality, retention,
+                              revenue, rfm)
 from ledgerline.sources import shop_files
 from ledgerline.streaming import ingest, views
 
 from conftest import as_bag, duck
 
-MODULES = [revenue, products, retention, rfm, dashboard, quality, conform, shop_files,
+MODULES = [revenue, products, retention, rfm, dashboard, quality, conform, operations, shop_files,
            ingest, views]
 SQL_FILES = sorted(Path(ledgerline.__file__).parent.glob("*/sql/*.sql"))
 
