@@ -32,6 +32,36 @@ CSV_OPTIONS = {
 }
 
 
+#: Order in which each analytics table is laid out when loaded. Rows with nearby
+#: keys land in the same files, so Parquet min/max statistics let filters on
+#: these columns (order dates for the dashboard, ids for lookups) skip files and
+#: row groups.
+LAYOUT = {
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+    "shop_orders": ("order_date", "order_id"),
+    "order_items": ("order_id", "order_item_id"),
+}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Columns of ``df`` matched to the declared schema of ``name`` by name and
+    cast to the declared types; a missing column fails, extra columns are dropped.
+    Under ANSI mode a value that does not fit its type fails the job."""
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{name} lacks columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
+def distinct_laid_out(df: DataFrame, name: str) -> DataFrame:
+    """Exact repeats dropped, rows range-partitioned and sorted on the table's
+    layout columns. The range exchange also satisfies the dedup, so this is a
+    single shuffle."""
+    keys = LAYOUT[name]
+    return df.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)
+
+
 def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
@@ -99,8 +129,8 @@ def deduplicate_raw_rows(spark: SparkSession, folder: str, dest: str | None = No
     """
     dest = dest or work_folder(spark, "deduplicated", folder)
     for name in TABLE_NAMES:
-        read_declared(spark, folder, name).distinct().write.mode("overwrite").parquet(
-            f"{dest}/{name}")
+        distinct_laid_out(read_declared(spark, folder, name), name).write.mode(
+            "overwrite").parquet(f"{dest}/{name}")
     rows_in = _counts({n: spark.read.parquet(table_path(folder, n)) for n in TABLE_NAMES},
                       "rows_in")
     rows_out = _counts({n: spark.read.parquet(f"{dest}/{n}") for n in TABLE_NAMES}, "rows_out")
@@ -130,8 +160,8 @@ def load_shop_tables(spark: SparkSession, folder: str, dest: str | None = None)
     dest = dest or work_folder(spark, "analytics_tables", folder)
     staging = f"{dest}/_staging"
     for name in TABLE_NAMES:
-        read_declared(spark, folder, name).distinct().write.mode("overwrite").parquet(
-            f"{staging}/{name}")
+        distinct_laid_out(read_declared(spark, folder, name), name).write.mode(
+            "overwrite").parquet(f"{staging}/{name}")
     for name in TABLE_NAMES:
         key = KEYS[name]
         repeated = (spark.read.parquet(f"{staging}/{name}").groupBy(key).count()

@@ -106,3 +106,22 @@ def test_canonical_mapping_is_idempotent(spark):
     twice = once.select(conform.canonical("v", domain).alias("v"))
     assert [r["v"] for r in once.collect()] == ["Pacific", "Central", None, None, "Central"]
     assert once.collect() == twice.collect()
+
+
+def test_run_sql_binds_parameters(spark, raw_folder):
+    from ledgerline.model import ShopTables
+    from ledgerline.sources.adhoc import run_sql
+    t = ShopTables.read(spark, raw_folder)
+    df = run_sql(spark, t, "SELECT count(*) AS n FROM shop_orders WHERE status = :status",
+                 {"status": "Delivered"})
+    assert df.first()["n"] == 1
+
+
+def test_conform_table_casts_by_name(spark):
+    df = spark.createDataFrame([("3", "OI1", "O1", "P1", "1.50", "0.1", "extra")],
+                               "quantity string, order_item_id string, order_id string, "
+                               "product_id string, unit_price string, discount string, x string")
+    out = shop_files.conform_table(df, "order_items")
+    assert out.schema == ORDER_ITEMS_SCHEMA or [f.dataType for f in out.schema] == [
+        f.dataType for f in ORDER_ITEMS_SCHEMA]
+    assert out.first()["quantity"] == 3
