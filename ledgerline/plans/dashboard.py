@@ -153,9 +153,10 @@ def filtered_category_revenue(t: ShopTables, start=None, end=None, regions=None,
     return categories_of(filtered_lines(t, _filter_of(start, end, regions, categories, f)))
 
 
-def rfm_distribution_of(lines: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+def rfm_distribution_of(lines: DataFrame, as_of: dt.date = RFM_AS_OF,
+                        rows_at_most: int | None = None) -> DataFrame:
     dated = lines.where(F.col("order_date").isNotNull())
-    return rfm.segment_distribution(rfm.metrics_from_lines(dated, as_of))
+    return rfm.segment_distribution(rfm.metrics_from_lines(dated, as_of), rows_at_most)
 
 
 @shop_query
@@ -168,7 +169,7 @@ def filtered_rfm_distribution(t: ShopTables, start=None, end=None, regions=None,
     revenue; ``as_of`` does not follow the date filter.
     """
     lines = filtered_lines(t, _filter_of(start, end, regions, categories, f), dated=True)
-    return rfm_distribution_of(lines, as_of)
+    return rfm_distribution_of(lines, as_of, rfm.customer_bound(t))
 
 
 @shop_query
@@ -211,6 +212,6 @@ def dashboard_panels(t: ShopTables, f: SalesFilter = NO_FILTER,
         "filtered_top_products": top_products_of(t, lines),
         "filtered_region_revenue": region_revenue_of(lines),
         "filtered_category_revenue": categories_of(lines),
-        "filtered_rfm_distribution": rfm_distribution_of(lines, as_of),
+        "filtered_rfm_distribution": rfm_distribution_of(lines, as_of, rfm.customer_bound(t)),
     }
 
