@@ -143,9 +143,11 @@ def new_vs_returning_buyers(t: ShopTables) -> DataFrame:
     months = _customer_months(t)
     first = F.min("year_month").over(Window.partitionBy("customer_id"))
     tagged = months.withColumn("first_month", first)
+    first_month = F.col("year_month") == F.col("first_month")
+    later_month = F.col("year_month") > F.col("first_month")
     return tagged.groupBy("year_month").agg(
-        F.count(F.when(F.col("year_month") == F.col("first_month"), F.lit(1))).alias("new_customers"),
-        F.count(F.when(F.col("year_month") > F.col("first_month"), F.lit(1))).alias("returning_customers"))
+        F.count(F.when(first_month, F.lit(1))).alias("new_customers"),
+        F.count(F.when(later_month, F.lit(1))).alias("returning_customers"))
 
 
 @shop_query

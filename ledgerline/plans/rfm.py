@@ -19,10 +19,6 @@ from ledgerline.operators.lines import completed_orders, customers_once, join_li
 from ledgerline.operators.ranking import add_tiles
 from ledgerline.session import checkpoint_root
 
-SEGMENT_ORDER = ("Champions", "Loyal", "Recent", "Potential Loyalist", "At Risk", "Lost",
-                 "Needs Attention")
-
-
 def metrics_from_lines(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Per customer: recency_days, frequency and monetary (rounded DECIMAL).
 

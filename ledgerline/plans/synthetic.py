@@ -67,10 +67,10 @@ def generate_customers(spark: SparkSession, n: int = 1000, seed: int = 42,
     """n customers: ids C00001.., exponential signups capped at 2025-12-30,
     weighted region and segment, and (optionally) the early-churn flag that
     order generation uses."""
-    df = _ids(spark, n)
     def u(purpose):
         return uniform(seed, purpose, "num")
 
+    df = _ids(spark, n)
     offset = F.floor(F.lit(-300.0) * F.log(F.lit(1.0) - u("signup"))).cast("int")
     signup = F.least(F.date_add(F.lit(START), offset), F.lit(END - dt.timedelta(days=1)))
     first = _pick(FIRST_NAMES, u("first_name"))
@@ -98,6 +98,7 @@ def generate_products(spark: SparkSession, n: int = 120, seed: int = 42) -> Data
     base_total = 5 * per_category
     cats = list(TAXONOMY)
     num = F.col("num")
+
     def u(purpose):
         return uniform(seed, purpose, "num")
 
