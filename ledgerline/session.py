@@ -68,6 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Version of the layout of stored job state; a change that makes old state
+#: unreadable bumps it, so new runs start from fresh folders.
+STATE_LAYOUT = "v2"
+
+
 def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the checkpoint root for ``job`` run over ``inputs``.
 
@@ -76,4 +81,4 @@ def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                    for i in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/ledgerline/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/ledgerline/{STATE_LAYOUT}/{job}/{digest}"
