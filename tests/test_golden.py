@@ -164,3 +164,24 @@ def test_date_filter_is_inclusive(shop):
     feb = SalesFilter(start="2024-02-01", end="2024-02-29")
     got = rows(dashboard.filtered_monthly_trend(shop, f=feb), "month", "revenue", "orders")
     assert got == [("2024-02", 247.09, 3)]
+
+
+def test_checks_report_exactly_their_own_fault(spark):
+    """One injected fault per check: a repeated order id with different
+    content, a null region, and a line whose product is not in the catalogue."""
+    from ledgerline.plans import quality
+    customers = list(CUSTOMERS) + [("C00007", "Gus", "c7@example.com", d("2024-04-01"), None,
+                                    "Budget")]
+    orders = list(ORDERS) + [_order("O000002", "C00002", "2024-02-11", "Shipped", "4.99")]
+    items = list(ITEMS) + [("OI0000012", "O000009", "P00099", 1, D("5.00"), D("0.00"))]
+    t = ShopTables.of(spark.createDataFrame(customers, CUSTOMERS_SCHEMA),
+                      spark.createDataFrame(PRODUCTS, PRODUCTS_SCHEMA),
+                      spark.createDataFrame(orders, ORDERS_SCHEMA),
+                      spark.createDataFrame(items, ORDER_ITEMS_SCHEMA))
+    dups = rows(quality.duplicate_keys(t), "table_name", "key", "n_rows")
+    assert dups == [("order_items", "OI0000004", 2), ("shop_orders", "O000002", 2),
+                    ("shop_orders", "O000003", 2)]
+    nulls = rows(quality.null_violations(t), "table_name", "column_name", "n_nulls")
+    assert nulls == [("customers", "region", 1)]
+    orphans = rows(quality.orphan_rows(t), "relation", "key", "missing_key")
+    assert orphans == [("order_items.product_id", "OI0000012", "P00099")]
