@@ -10,6 +10,7 @@ wrote (name, rows, path), read back from the written files.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,15 @@ from ledgerline.session import work_folder
 
 
 def _write_all(spark: SparkSession, results: dict[str, DataFrame], dest: str,
-               label: str) -> DataFrame:
-    for name, df in results.items():
+               label: str, concurrency: int = 4) -> DataFrame:
+    """Write every result; independent results are submitted from a few driver
+    threads so their Spark jobs run side by side on the executors."""
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{dest}/{name}")
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(write, results.items()))
     parts = [spark.read.parquet(f"{dest}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(name).alias(label), "n_rows", F.lit(f"{dest}/{name}").alias("path"))
         for name in results]
