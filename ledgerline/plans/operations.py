@@ -1,13 +1,16 @@
-"""Operational reports: shipping charged and how late order rows arrive."""
+"""Operational reports: shipping charged, how late order rows arrive, and
+which buying customers have gone quiet."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import money, round_ratio, year_month
-from ledgerline.model import ShopTables, shop_query
-from ledgerline.operators.lines import completed_orders, customers_once
+from ledgerline.functions import line_revenue, money, round_ratio, year_month
+from ledgerline.model import RFM_AS_OF, ShopTables, shop_query
+from ledgerline.operators.lines import completed_orders, customers_once, join_lines
 
 #: Arrival-delay buckets in days from order_date to the day the row was recorded (UTC).
 DELAY_BUCKETS = ((0, 1, "0-1"), (2, 7, "2-7"), (8, 30, "8-30"), (31, 90, "31-90"),
@@ -64,3 +67,33 @@ def late_arrival_profile(t: ShopTables) -> DataFrame:
     return cells.select("year_month", "delay_bucket", "orders",
                         round_ratio(F.col("orders"), month_total, 2).alias("share_pct"),
                         F.col("max_delay_days").cast("long").alias("max_delay_days"))
+
+
+@shop_query
+def customer_churn_flags(t: ShopTables, as_of: dt.date | str | None = None,
+                         inactive_days: int = 180) -> DataFrame:
+    """Buying customers with their last completed order, days since it as of
+    ``as_of`` (default 2026-01-01), completed orders, revenue of their lines and
+    a churned flag when the gap exceeds ``inactive_days``: the win-back list
+    that follows the At Risk and Lost RFM segments.
+
+    Orders roll up to customers with map-side partial aggregation, so a hot
+    account never sits in one task, and only then meet the customer table.
+    """
+    as_of = as_of or RFM_AS_OF
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    orders = completed_orders(t, "customer_id", "order_date", dated=True, with_customer=True)
+    lines = join_lines(orders, t, "quantity", "unit_price", "discount", how="left")
+    per_order = lines.groupBy("order_id", "customer_id", "order_date").agg(
+        F.sum(line_revenue()).alias("rev"))
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.coalesce(F.sum("rev"), F.lit(0)).alias("rev"))
+    joined = per_customer.join(customers_once(t, "region", "segment"), "customer_id")
+    gap = F.datediff(F.lit(as_of), F.col("last_order_date")).cast("long")
+    return joined.select(
+        "customer_id", "region", "segment", "last_order_date",
+        gap.alias("days_since_last_order"), "completed_orders",
+        money("rev").alias("revenue"), (gap > inactive_days).alias("churned"))
