@@ -12,6 +12,7 @@ order dates before the join with lines.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,14 @@ def _micros(instant: dt.datetime) -> int:
     return int(instant.timestamp() * 1_000_000)
 
 
+def _month_range(month: str) -> tuple[dt.date, dt.date]:
+    """First and last day of a yyyy-MM month, so month filters stay plain date
+    ranges that reach the Parquet scan as pushed filters."""
+    first = dt.date.fromisoformat(month + "-01")
+    nxt = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    return first, nxt - dt.timedelta(days=1)
+
+
 def monthly_revenue_at(t: ShopTables, cutoff: dt.datetime,
                        months: list[str] | None = None) -> DataFrame:
     """Monthly revenue and distinct orders over completed, dated orders recorded
@@ -37,12 +46,12 @@ def monthly_revenue_at(t: ShopTables, cutoff: dt.datetime,
     orders = t.orders.where(completed() & F.col("order_date").isNotNull()
                             & (F.col("recorded_at") <= F.lit(cutoff)))
     if months is not None:
-        firsts = [dt.date.fromisoformat(m + "-01") for m in months]
-        if not firsts:
+        if not months:
             return t.spark.createDataFrame([], "year_month string, monthly_revenue double, "
                                                "orders bigint")
-        orders = orders.where((F.col("order_date") >= F.lit(min(firsts)))
-                              & year_month("order_date").isin(*months))
+        orders = orders.where(reduce(lambda a, b: a | b, [
+            F.col("order_date").between(F.lit(first), F.lit(last))
+            for first, last in map(_month_range, months)]))
     orders = orders.select("order_id", year_month("order_date").alias("year_month"))
     lines = join_lines(orders, t, "quantity", "unit_price", "discount")
     per_order = lines.groupBy("order_id", "year_month").agg(F.sum(line_revenue()).alias("rev"))
