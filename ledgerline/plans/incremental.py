@@ -25,10 +25,14 @@ from ledgerline.operators.lines import join_lines
 RESULT_COLUMNS = ("year_month", "monthly_revenue", "orders")
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _micros(instant: dt.datetime) -> int:
+    """Exact microseconds since the epoch (no float rounding)."""
     if instant.tzinfo is None:
         instant = instant.replace(tzinfo=dt.timezone.utc)
-    return int(instant.timestamp() * 1_000_000)
+    return (instant - _EPOCH) // dt.timedelta(microseconds=1)
 
 
 def _month_range(month: str) -> tuple[dt.date, dt.date]:
@@ -92,7 +96,7 @@ def upsert_monthly_revenue(t: ShopTables, store: str, cutoff: dt.datetime) -> Da
     current, last = latest_version(spark, store)
     if current is not None and last >= _micros(cutoff):
         return current
-    since = None if last is None else dt.datetime.fromtimestamp(last / 1e6, tz=dt.timezone.utc)
+    since = None if last is None else _EPOCH + dt.timedelta(microseconds=int(last))
     recorded = F.col("recorded_at") <= F.lit(cutoff)
     if since is not None:
         recorded = recorded & (F.col("recorded_at") > F.lit(since))
