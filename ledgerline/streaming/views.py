@@ -97,6 +97,7 @@ class BatchChanges:
         self.store = store
         self.new: dict[str, DataFrame] = {}
         self.old: dict[str, DataFrame] = {}
+        self.sizes: dict[str, int] = {}
         for table in tables:
             key = KEYS[table]
             cols = SCHEMAS[table].fieldNames()
@@ -106,19 +107,21 @@ class BatchChanges:
             fresh = not_stored(rows.distinct(), old, [key])
             self.new[table] = fresh.checkpoint(eager=True)
             self.old[table] = old
+            self.sizes[table] = self.new[table].count()
 
     def all(self, table: str) -> DataFrame:
         return self.old[table].unionByName(self.new[table])
 
     def has_new(self, table: str) -> bool:
-        return not self.new[table].isEmpty()
+        return self.sizes[table] > 0
 
     def commit(self) -> None:
+        """Append the new rows. They were computed against the stored table at
+        the start of the batch, and a replayed batch recomputes them the same
+        way, so nothing is appended twice."""
         for table, rows in self.new.items():
-            old_keys = _read_or_empty(self.spark, f"{self.store}/base/{table}",
-                                      SCHEMAS[table]).select(KEYS[table])
-            not_stored(rows, old_keys, [KEYS[table]]).write.mode("append").parquet(
-                f"{self.store}/base/{table}")
+            if self.sizes[table]:
+                rows.write.mode("append").parquet(f"{self.store}/base/{table}")
 
 
 def latest_result(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
