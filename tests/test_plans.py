@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from ledgerline.model import ShopTables
 from ledgerline.plans import dashboard, products, retention, revenue, rfm
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_of(df, mode: str = "simple") -> str:
+    """The physical plan text that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -24,13 +31,13 @@ REPORTS = [revenue.monthly_revenue_trend, revenue.revenue_by_region, revenue.rev
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
 def test_no_python_in_the_plan(tables, report):
-    plan = report(tables)._jdf.queryExecution().sparkPlan().toString()
+    plan = plan_of(report(tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
 
 def test_status_filter_reaches_the_scan(tables):
-    plan = revenue.monthly_revenue_trend(tables)._jdf.queryExecution().sparkPlan().toString()
+    plan = plan_of(revenue.monthly_revenue_trend(tables))
     assert "PushedFilters: [In(status, [Delivered,Shipped])" in plan
 
 
@@ -54,5 +61,5 @@ def test_large_rfm_population_does_not_use_one_partition(spark, tables):
     metrics = rfm.metrics_from_lines(rfm._rfm_lines(tables), rfm.RFM_AS_OF)
     from ledgerline.operators.ranking import add_tiles
     scored = add_tiles(metrics, {"r_score": rfm.recency_order()}, 4, single_task_rows=0)
-    plan = scored._jdf.queryExecution().sparkPlan().toString()
+    plan = plan_of(scored)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
