@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import completed, line_revenue, money, round_ratio, year_month
 from ledgerline.model import KEYS, SCHEMAS
@@ -166,17 +167,30 @@ def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: D
     changes.commit()
 
 
-def run_view(spark: SparkSession, folder: str, job: str, tables: list[str],
-             on_batch: Callable[[BatchChanges, int], None]) -> str:
-    """Run a maintained view over the files available now; returns its store folder."""
+def start_view(spark: SparkSession, folder: str, job: str, tables: list[str],
+               on_batch: Callable[[BatchChanges, int], None],
+               every: str | None = None) -> tuple[StreamingQuery, str]:
+    """Start a maintained view; returns the running query and its store folder.
+
+    With ``every`` (for example ``"1 minute"``) it keeps running on that
+    processing-time trigger; without it it processes the files available now
+    and stops.
+    """
     store = work_folder(spark, job, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         on_batch(BatchChanges(batch, store, tables), batch_id)
 
-    query = (tagged_union(spark, folder, tables).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{store}/checkpoint")
-             .trigger(availableNow=True).start())
+    writer = (tagged_union(spark, folder, tables).writeStream.foreachBatch(handle)
+              .option("checkpointLocation", f"{store}/checkpoint"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(), store
+
+
+def run_view(spark: SparkSession, folder: str, job: str, tables: list[str],
+             on_batch: Callable[[BatchChanges, int], None]) -> str:
+    """Run a maintained view over the files available now; returns its store folder."""
+    query, store = start_view(spark, folder, job, tables, on_batch)
     query.awaitTermination()
     return store
 
