@@ -97,3 +97,31 @@ def customer_churn_flags(t: ShopTables, as_of: dt.date | str | None = None,
         "customer_id", "region", "segment", "last_order_date",
         gap.alias("days_since_last_order"), "completed_orders",
         money("rev").alias("revenue"), (gap > inactive_days).alias("churned"))
+
+
+@shop_query
+def purchase_interval_summary(t: ShopTables) -> DataFrame:
+    """Per customer segment (as stored; null a group): customers with two or more
+    distinct completed order dates, the number of gaps between those dates, and
+    the mean gap in days pooled over the segment.
+
+    A customer's gaps between consecutive distinct dates add up to last - first,
+    so each customer needs only min, max and a distinct-date count; no window
+    orders a customer's purchases, and a hot account stays a single row after
+    the map-side partial aggregation.
+    """
+    orders = completed_orders(t, "customer_id", "order_date", dated=True, with_customer=True)
+    dates = orders.select("customer_id", "order_date").distinct()
+    per_customer = dates.groupBy("customer_id").agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+        F.count(F.lit(1)).alias("n_dates"))
+    repeaters = per_customer.where(F.col("n_dates") >= 2).select(
+        "customer_id", (F.col("n_dates") - 1).alias("gaps"),
+        F.datediff("last", "first").alias("days"))
+    joined = repeaters.join(customers_once(t, "segment"), "customer_id")
+    seg = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("repeat_customers"), F.sum("gaps").alias("purchase_gaps"),
+        F.sum("days").alias("days"))
+    return seg.select("segment", "repeat_customers", "purchase_gaps",
+                      round_ratio("days", "purchase_gaps", 1, factor=1)
+                      .alias("avg_days_between_orders"))
