@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC dates, adaptive execution for join choice,
 #: partition coalescing and skew splitting, and the RocksDB state store so
-#: streaming dedup state can outgrow executor memory.
+#: streaming dedup state can outgrow executor memory. Skewed joins are split
+#: even when that costs an extra shuffle of the join output: a hot trade
+#: account can hold a large share of all orders, and one task holding it would
+#: outlast the rest of the stage.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
