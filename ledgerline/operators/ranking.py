@@ -63,8 +63,9 @@ def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
 
 
 #: Populations up to this many rows are ranked by one task with the built-in
-#: window; a few million narrow rows sort comfortably in one executor.
-SINGLE_TASK_ROWS = 2_000_000
+#: window. Measured on 8 cores, the distributed rank is already faster at five
+#: million rows (three tiles: 34 s against 43 s), so the bound stays well below.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def add_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int,
