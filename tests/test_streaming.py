@@ -86,3 +86,45 @@ def test_views_match_batch_before_and_after_late_orders(spark, arriving):
         assert as_bag(counts.collect()) == as_bag(retention.customer_order_counts(t).collect())
         if step == 0:
             stage_more(spark, source, folder)
+
+
+def tagged_batch(spark, folder, tables, where=None):
+    """The rows of ``tables`` shaped as one micro-batch of the tagged union stream."""
+    parts = []
+    for table in tables:
+        df = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+        if where is not None:
+            df = df.where(where(table))
+        parts.append(df.select(F.lit(table).alias(views.TAG),
+                               *[F.col(c).alias(f"{table}__{c}") for c in df.columns]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    tables = ["shop_orders", "order_items"]
+    store = f"{scratch}/store"
+    batch = tagged_batch(spark, folder, tables)
+
+    views._monthly_batch(views.BatchChanges(batch, store, tables), 0)
+    first, _ = views.latest_result(spark, store)
+    first_rows = as_bag(first.collect())
+    base_counts = {t: spark.read.parquet(f"{store}/base/{t}").count() for t in tables}
+
+    views._monthly_batch(views.BatchChanges(batch, store, tables), 0)
+    again, last = views.latest_result(spark, store)
+    assert last == 0 and as_bag(again.collect()) == first_rows
+    assert {t: spark.read.parquet(f"{store}/base/{t}").count() for t in tables} == base_counts
+
+    repeats = tagged_batch(spark, folder, tables,
+                           where=lambda t: F.col(SCHEMAS[t].fieldNames()[0]) < "O00000000100"
+                           if t == "shop_orders" else F.lit(True))
+    views._monthly_batch(views.BatchChanges(repeats, store, tables), 1)
+    later, last = views.latest_result(spark, store)
+    assert last == 1 and as_bag(later.collect()) == first_rows
+    t = ShopTables.read(spark, folder)
+    assert base_counts == {"shop_orders": t.orders.distinct().count(),
+                           "order_items": t.items.distinct().count()}
