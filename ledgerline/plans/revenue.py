@@ -22,17 +22,22 @@ from ledgerline.model import ShopTables, shop_query
 from ledgerline.operators.lines import (completed_orders, customers_once, join_lines,
                                         products_columns)
 
-_LINE = ("product_id", "quantity", "unit_price", "discount")
+#: Line columns revenue needs; reports that group by product add product_id.
+_REV = ("quantity", "unit_price", "discount")
+_LINE = ("product_id",) + _REV
 
 
-def _dated_lines(t: ShopTables, *order_cols: str) -> DataFrame:
-    """Completed, dated orders joined to their distinct lines, with ``rev``."""
+def _dated_lines(t: ShopTables, *order_cols: str, item_cols=_REV) -> DataFrame:
+    """Completed, dated orders joined to their distinct lines, with ``rev``.
+
+    Only the columns a report uses are carried into the dedup, which hashes
+    every carried column."""
     orders = completed_orders(t, "order_date", *order_cols, dated=True)
-    lines = join_lines(orders, t, *_LINE)
+    lines = join_lines(orders, t, *item_cols)
     return lines.withColumn("rev", line_revenue())
 
 
-def _lines(t: ShopTables, *order_cols: str, item_cols=_LINE) -> DataFrame:
+def _lines(t: ShopTables, *order_cols: str, item_cols=_REV) -> DataFrame:
     """Completed orders of any date joined to their distinct lines, with ``rev``."""
     orders = completed_orders(t, *order_cols)
     lines = join_lines(orders, t, *item_cols)
@@ -123,7 +128,8 @@ def revenue_by_region(t: ShopTables) -> DataFrame:
 def _category_per_order(t: ShopTables, *order_cols: str, dated: bool = False,
                         extra_aggs=()) -> DataFrame:
     """Lines with their product's category rolled up to (order, category)."""
-    lines = _dated_lines(t, *order_cols) if dated else _lines(t, *order_cols)
+    lines = (_dated_lines(t, *order_cols, item_cols=_LINE) if dated
+             else _lines(t, *order_cols, item_cols=_LINE))
     lines = lines.join(products_columns(t, "category"), "product_id")
     keys = ["order_id", *order_cols, "category"] + (["order_date"] if dated else [])
     return lines.groupBy(*keys).agg(
@@ -231,7 +237,7 @@ def average_order_value_by_month(t: ShopTables) -> DataFrame:
 def product_monthly_sales(t: ShopTables) -> DataFrame:
     """Units, orders and revenue per product id and month (the product need not
     be in the catalogue; lines without a product id are left out)."""
-    lines = _dated_lines(t).where(F.col("product_id").isNotNull())
+    lines = _dated_lines(t, item_cols=_LINE).where(F.col("product_id").isNotNull())
     per_order = lines.groupBy("order_id", "product_id", "order_date").agg(
         F.sum("quantity").alias("units"), F.sum("rev").alias("rev"))
     per_order = per_order.withColumn("year_month", year_month("order_date"))
@@ -246,8 +252,9 @@ def product_monthly_sales(t: ShopTables) -> DataFrame:
 def discount_impact_by_category(t: ShopTables) -> DataFrame:
     """List-price revenue, discount given and net revenue per category, over
     completed lines whose quantity, unit price and discount are all known."""
-    lines = _lines(t).where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-                            & F.col("discount").isNotNull())
+    lines = _lines(t, item_cols=_LINE).where(
+        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+        & F.col("discount").isNotNull())
     lines = lines.join(products_columns(t, "category"), "product_id")
     lines = lines.withColumn("list", line_list_revenue()).withColumn(
         "disc", line_list_revenue() * F.col("discount"))
@@ -263,7 +270,7 @@ def discount_impact_by_category(t: ShopTables) -> DataFrame:
 def gross_profit_by_category(t: ShopTables) -> DataFrame:
     """Revenue, gross profit (the discount reduces cost too) and profit margin
     per category. The margin uses only lines where both revenue and profit are known."""
-    lines = _lines(t).join(products_columns(t, "category", "cost"), "product_id")
+    lines = _lines(t, item_cols=_LINE).join(products_columns(t, "category", "cost"), "product_id")
     lines = lines.withColumn("profit", line_profit())
     both = F.col("rev").isNotNull() & F.col("profit").isNotNull()
     cat = lines.groupBy("category").agg(
