@@ -39,7 +39,7 @@ def approx_monthly_active_customers(t: ShopTables) -> DataFrame:
 def approx_kpi_summary(t: ShopTables) -> DataFrame:
     """Unfiltered headline figures with estimated order and customer counts;
     revenue (per-line rounding first) is exact."""
-    lines = filtered_lines(t)
+    lines = filtered_lines(t, order_cols=(), customer_cols=())
     totals = lines.agg(F.sum("line_rev").alias("rev"), _approx("order_id").alias("orders"),
                        _approx("customer_id").alias("customers"))
     return totals.select(

@@ -34,17 +34,27 @@ def _date_predicate(f: SalesFilter) -> Column | None:
     return None
 
 
-def filtered_lines(t: ShopTables, f: SalesFilter = NO_FILTER, *, dated: bool = False) -> DataFrame:
-    """The joined, filtered line set with exact (unrounded) ``rev`` per line."""
-    orders = t.orders.where(completed()).select("order_id", "customer_id", "order_date", "status")
+def filtered_lines(t: ShopTables, f: SalesFilter = NO_FILTER, *, dated: bool = False,
+                   order_cols: tuple[str, ...] = ("status",),
+                   customer_cols: tuple[str, ...] = ("region", "segment")) -> DataFrame:
+    """The joined, filtered line set with exact (unrounded) ``rev`` per line.
+
+    ``order_cols`` and ``customer_cols`` are the descriptive columns carried
+    along; panels that do not show them leave them out, which narrows the
+    dedup of joined rows."""
+    orders = t.orders.where(completed()).select("order_id", "customer_id", "order_date",
+                                                *order_cols)
     date_pred = _date_predicate(f)
     if date_pred is not None:
         orders = orders.where(date_pred)
     if dated:
         orders = orders.where(F.col("order_date").isNotNull())
-    customers = customers_once(t, "region", "segment")
+    wanted = list(customer_cols) + (["region"] if f.regions is not None
+                                    and "region" not in customer_cols else [])
+    customers = customers_once(t, *wanted)
     if f.regions is not None:
         customers = customers.where(F.col("region").isin(*f.regions))
+    customers = customers.select("customer_id", *customer_cols)
     orders = orders.join(customers, "customer_id")
     lines = join_lines(orders, t, "product_id", "quantity", "unit_price", "discount")
     products = products_columns(t, "category", "sub_category", "price", "cost")
@@ -54,6 +64,10 @@ def filtered_lines(t: ShopTables, f: SalesFilter = NO_FILTER, *, dated: bool = F
     return lines.withColumn("rev", line_revenue()).withColumn("line_rev", F.round("rev", 2))
 
 
+#: Panels that show neither order status nor customer attributes.
+_BARE = {"order_cols": (), "customer_cols": ()}
+
+
 def _filter_of(start=None, end=None, regions=None, categories=None, f=None) -> SalesFilter:
     return f if f is not None else SalesFilter(start, end, regions, categories)
 
@@ -93,7 +107,7 @@ def kpi_summary(t: ShopTables, start=None, end=None, regions=None, categories=No
                 f: SalesFilter | None = None) -> DataFrame:
     """Revenue (per-line rounding first), orders, average order value and
     active customers for a filter."""
-    return kpis_of(filtered_lines(t, _filter_of(start, end, regions, categories, f)))
+    return kpis_of(filtered_lines(t, _filter_of(start, end, regions, categories, f), **_BARE))
 
 
 def monthly_of(lines: DataFrame) -> DataFrame:
@@ -108,7 +122,7 @@ def monthly_of(lines: DataFrame) -> DataFrame:
 def filtered_monthly_trend(t: ShopTables, start=None, end=None, regions=None, categories=None,
                            f: SalesFilter | None = None) -> DataFrame:
     """Revenue and order count per month for a filter; no growth column."""
-    return monthly_of(filtered_lines(t, _filter_of(start, end, regions, categories, f)))
+    return monthly_of(filtered_lines(t, _filter_of(start, end, regions, categories, f), **_BARE))
 
 
 def top_products_of(t: ShopTables, lines: DataFrame, n: int = 10) -> DataFrame:
@@ -125,7 +139,7 @@ def filtered_top_products(t: ShopTables, start=None, end=None, regions=None, cat
                           n: int = 10, f: SalesFilter | None = None) -> DataFrame:
     """The ``n`` products with the highest revenue for a filter, grouped by id
     and shown by name and category."""
-    lines = filtered_lines(t, _filter_of(start, end, regions, categories, f))
+    lines = filtered_lines(t, _filter_of(start, end, regions, categories, f), **_BARE)
     return top_products_of(t, lines, n)
 
 
@@ -133,7 +147,8 @@ def filtered_top_products(t: ShopTables, start=None, end=None, regions=None, cat
 def filtered_region_revenue(t: ShopTables, start=None, end=None, regions=None, categories=None,
                             f: SalesFilter | None = None) -> DataFrame:
     """Revenue and order count per customer region for a filter."""
-    return region_revenue_of(filtered_lines(t, _filter_of(start, end, regions, categories, f)))
+    return region_revenue_of(filtered_lines(t, _filter_of(start, end, regions, categories, f),
+                                            order_cols=(), customer_cols=("region",)))
 
 
 def categories_of(lines: DataFrame) -> DataFrame:
@@ -150,7 +165,8 @@ def filtered_category_revenue(t: ShopTables, start=None, end=None, regions=None,
                               categories=None, f: SalesFilter | None = None) -> DataFrame:
     """Revenue, units and order count per product category for a filter; an
     order counts in each category it touches."""
-    return categories_of(filtered_lines(t, _filter_of(start, end, regions, categories, f)))
+    return categories_of(filtered_lines(t, _filter_of(start, end, regions, categories, f),
+                                        **_BARE))
 
 
 def rfm_distribution_of(lines: DataFrame, as_of: dt.date = RFM_AS_OF,
@@ -168,7 +184,8 @@ def filtered_rfm_distribution(t: ShopTables, start=None, end=None, regions=None,
     Monetary value covers only the matching lines, from unrounded line
     revenue; ``as_of`` does not follow the date filter.
     """
-    lines = filtered_lines(t, _filter_of(start, end, regions, categories, f), dated=True)
+    lines = filtered_lines(t, _filter_of(start, end, regions, categories, f), dated=True,
+                           **_BARE)
     return rfm_distribution_of(lines, as_of, rfm.customer_bound(t))
 
 
@@ -203,7 +220,7 @@ def dashboard_panels(t: ShopTables, f: SalesFilter = NO_FILTER,
     re-running the four-table join five times.
     """
     checkpoint_root(t.spark)
-    lines = filtered_lines(t, f).checkpoint(eager=True)
+    lines = filtered_lines(t, f, order_cols=(), customer_cols=("region",)).checkpoint(eager=True)
     return {
         "order_date_bounds": order_date_bounds(t),
         "filter_options": filter_options(t),
