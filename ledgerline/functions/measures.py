@@ -51,3 +51,18 @@ def months_between_calendar(later: str, earlier: str) -> Column:
     """Whole calendar months from ``earlier`` to ``later`` (negative when earlier is later)."""
     return ((F.year(later) - F.year(earlier)) * 12
             + (F.month(later) - F.month(earlier))).cast("long")
+
+
+_EPOCH_DAY = "1970-01-01"
+
+
+def utc_day_number(ts: str | Column) -> Column:
+    """Days since 1970-01-01 of a timestamp's UTC date, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_seconds(col) / 86400).cast("long")
+
+
+def day_number(date_col: str | Column) -> Column:
+    """Days since 1970-01-01 of a date."""
+    col = F.col(date_col) if isinstance(date_col, str) else date_col
+    return F.datediff(col, F.lit(_EPOCH_DAY).cast("date")).cast("long")

@@ -29,9 +29,10 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _micros(instant: dt.datetime) -> int:
-    """Exact microseconds since the epoch (no float rounding)."""
+    """Exact microseconds since the epoch (no float rounding). A naive datetime
+    is local time, as PySpark reads it when it becomes a timestamp literal."""
     if instant.tzinfo is None:
-        instant = instant.replace(tzinfo=dt.timezone.utc)
+        instant = instant.astimezone(dt.timezone.utc)
     return (instant - _EPOCH) // dt.timedelta(microseconds=1)
 
 

@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import line_revenue, money, round_ratio, year_month
+from ledgerline.functions import (day_number, line_revenue, money, round_ratio,
+                                  utc_day_number, year_month)
 from ledgerline.model import RFM_AS_OF, ShopTables, shop_query
 from ledgerline.operators.lines import completed_orders, customers_once, join_lines
 
@@ -59,7 +60,7 @@ def late_arrival_profile(t: ShopTables) -> DataFrame:
     the month. It sizes how long a month stays open to restatement."""
     orders = t.orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", "recorded_at").distinct()
-    delay = F.datediff(F.to_date("recorded_at"), F.col("order_date"))
+    delay = utc_day_number("recorded_at") - day_number("order_date")
     cells = orders.groupBy(year_month("order_date").alias("year_month"),
                            delay_bucket(delay).alias("delay_bucket")).agg(
         F.count(F.lit(1)).alias("orders"), F.max(delay).alias("max_delay_days"))

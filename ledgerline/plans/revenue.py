@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import (line_list_revenue, line_profit, line_revenue, money,
-                                  round_ratio, year_month)
+from ledgerline.functions import (day_number, line_list_revenue, line_profit, line_revenue,
+                                  money, round_ratio, year_month)
 from ledgerline.model import ShopTables, shop_query
 from ledgerline.operators.lines import (completed_orders, customers_once, join_lines,
                                         products_columns)
@@ -302,15 +302,17 @@ def monthly_revenue_restatement(t: ShopTables) -> DataFrame:
     """Per order month, revenue known when the month closed against final revenue.
 
     A month closes at 00:00 UTC on the first day of the next month; orders
-    recorded at or after that instant are late and restate the month.
+    recorded at or after that instant are late and restate the month. The
+    comparison is made in epoch seconds, so it does not depend on the
+    session time zone.
     """
     lines = _dated_lines(t, "recorded_at")
-    close = F.add_months(F.trunc("order_date", "month"), 1).cast("timestamp")
+    close_seconds = day_number(F.add_months(F.trunc("order_date", "month"), 1)) * 86400
     per_order = lines.groupBy("order_id", "order_date", "recorded_at").agg(
         F.sum("rev").alias("rev"))
     per_order = per_order.select(
         year_month("order_date").alias("year_month"), "rev",
-        (F.col("recorded_at") < close).alias("on_time"))
+        (F.unix_seconds("recorded_at") < close_seconds).alias("on_time"))
     monthly = per_order.groupBy("year_month").agg(
         F.coalesce(F.sum(F.when(F.col("on_time"), F.col("rev"))), F.lit(0)).alias("at_close"),
         F.sum("rev").alias("final"),

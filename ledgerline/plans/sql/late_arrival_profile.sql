@@ -2,7 +2,7 @@
 -- DuckDB dialect; tables are registered as views under their own names.
 WITH o AS (SELECT DISTINCT order_id, order_date, recorded_at FROM shop_orders WHERE order_date IS NOT NULL),
 d AS (SELECT strftime(order_date, '%Y-%m') AS year_month,
-             datediff('day', order_date, CAST(recorded_at AS DATE)) AS delay FROM o),
+             datediff('day', order_date, CAST(timezone('UTC', recorded_at) AS DATE)) AS delay FROM o),
 b AS (SELECT year_month, delay,
              CASE WHEN delay BETWEEN 0 AND 1 THEN '0-1' WHEN delay BETWEEN 2 AND 7 THEN '2-7'
                   WHEN delay BETWEEN 8 AND 30 THEN '8-30' WHEN delay BETWEEN 31 AND 90 THEN '31-90'

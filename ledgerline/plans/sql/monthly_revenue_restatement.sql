@@ -2,7 +2,7 @@
 -- DuckDB dialect; tables are registered as views under their own names.
 WITH o AS (SELECT DISTINCT * FROM shop_orders), i AS (SELECT DISTINCT * FROM order_items), c AS (SELECT DISTINCT * FROM customers), p AS (SELECT * FROM products),
 l AS (SELECT strftime(o.order_date, '%Y-%m') AS year_month, o.order_id,
-             o.recorded_at < CAST(date_trunc('month', o.order_date) + INTERVAL 1 MONTH AS TIMESTAMPTZ) AS on_time,
+             o.recorded_at < timezone('UTC', CAST(date_trunc('month', o.order_date) + INTERVAL 1 MONTH AS TIMESTAMP)) AS on_time,
              i.quantity * i.unit_price * (1 - i.discount) AS rev
       FROM o JOIN i ON i.order_id = o.order_id WHERE o.status IN ('Delivered', 'Shipped') AND o.order_date IS NOT NULL),
 g AS (SELECT year_month, coalesce(sum(CASE WHEN on_time THEN rev END), 0) AS at_close, sum(rev) AS final,
