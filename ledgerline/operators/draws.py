@@ -92,8 +92,11 @@ def seasonal_date(u_month: Column, u_day: Column, start: dt.date, end: dt.date,
 
 def seasonal_dates(df: DataFrame, key: str, out: str, start: dt.date = dt.date(2024, 1, 1),
                    end: dt.date = dt.date(2025, 12, 31), seed: int = 42,
-                   purpose: str | None = None) -> DataFrame:
-    """Add ``out``: a seasonal random date in [start, end] keyed by ``key``."""
+                   purpose: str | None = None,
+                   weight: Callable[[dt.date], float] = seasonal_weight) -> DataFrame:
+    """Add ``out``: a random date in [start, end] keyed by ``key``, a day's
+    chance proportional to ``weight(day)`` (constant within a month)."""
     purpose = purpose or out
     return df.withColumn(out, seasonal_date(uniform(seed, f"{purpose}:month", key),
-                                            uniform(seed, f"{purpose}:day", key), start, end))
+                                            uniform(seed, f"{purpose}:day", key), start, end,
+                                            weight))

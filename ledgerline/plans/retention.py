@@ -56,17 +56,23 @@ def cohort_retention(t: ShopTables, max_period: int = 11) -> DataFrame:
                        round_ratio("active_customers", "cohort_size", 1).alias("retention_pct"))
 
 
-@shop_query
-def cohort_retention_matrix(t: ShopTables, max_period: int = 11) -> DataFrame:
-    """Cohort retention pivoted to one row per cohort and one column per period
-    (p0 .. p11); cells without activity are null, never 0."""
-    retention = cohort_retention(t, max_period)
+def retention_matrix_of(retention: DataFrame, max_period: int = 11) -> DataFrame:
+    """Pivot cohort retention rows to one row per cohort and one column per
+    period p0 .. p<max_period>; the pivot values are given, so all columns are
+    present and no extra pass collects the distinct periods."""
     periods = list(range(max_period + 1))
     wide = retention.groupBy("cohort_month").pivot("period_number", periods).agg(
         F.first("retention_pct"))
     return wide.select("cohort_month", *[F.col(str(p)).alias(f"p{p}") for p in periods])
 
 
+@shop_query
+def cohort_retention_matrix(t: ShopTables, max_period: int = 11) -> DataFrame:
+    """Cohort retention pivoted to one row per cohort and one column per period
+    (p0 .. p11); cells without activity are null, never 0."""
+    return retention_matrix_of(cohort_retention(t, max_period), max_period)
+
+
 @shop_query
 def customer_order_counts(t: ShopTables) -> DataFrame:
     """Distinct completed orders per customer id, from the orders table alone

@@ -72,22 +72,26 @@ def monthly_revenue_trend(t: ShopTables) -> DataFrame:
     )
 
 
-@shop_query
-def revenue_summary(t: ShopTables) -> DataFrame:
-    """Months covered by the revenue trend and the sum of its rounded monthly values
-    (which can differ by cents from the rounded grand total)."""
-    trend = monthly_revenue_frame(t).withColumn("cur", F.round("rev", 2))
-    return trend.agg(
+def summary_of(monthly: DataFrame) -> DataFrame:
+    """Months covered and the sum of rounded monthly revenue of a frame with
+    year_month and exact ``rev`` per month (rounded values are summed exactly)."""
+    rounded = monthly.withColumn("cur", F.round("rev", 2))
+    return rounded.agg(
         F.count(F.lit(1)).alias("months_covered"),
         F.sum("cur").cast("double").alias("total_revenue"),
     )
 
 
 @shop_query
-def monthly_trend_flags(t: ShopTables) -> DataFrame:
-    """The monthly trend with growth filled with 0, a growth flag and a
-    holiday flag for November and December of any year."""
-    trend = monthly_revenue_trend(t)
+def revenue_summary(t: ShopTables) -> DataFrame:
+    """Months covered by the revenue trend and the sum of its rounded monthly values
+    (which can differ by cents from the rounded grand total)."""
+    return summary_of(monthly_revenue_frame(t))
+
+
+def trend_flags_of(trend: DataFrame) -> DataFrame:
+    """A monthly trend (as returned by ``monthly_revenue_trend``) with growth
+    filled with 0, a growth flag and a holiday flag for November and December."""
     filled = F.coalesce(F.col("mom_growth_pct"), F.lit(0.0))
     month = F.substring("year_month", 6, 2)
     return trend.select(
@@ -98,6 +102,13 @@ def monthly_trend_flags(t: ShopTables) -> DataFrame:
     )
 
 
+@shop_query
+def monthly_trend_flags(t: ShopTables) -> DataFrame:
+    """The monthly trend with growth filled with 0, a growth flag and a
+    holiday flag for November and December of any year."""
+    return trend_flags_of(monthly_revenue_trend(t))
+
+
 @shop_query
 def revenue_by_region(t: ShopTables) -> DataFrame:
     """Buying customers, orders, revenue and mean line revenue per customer region.
