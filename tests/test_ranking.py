@@ -56,3 +56,20 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert sorted(r["r"] for r in ranked) == list(range(1, 1001))
     by_rank = sorted(ranked, key=lambda r: r["r"])
     assert [(r["k"], r["id"]) for r in by_rank] == sorted((r["k"], r["id"]) for r in ranked)
+
+
+def test_tile_formula_for_every_rank(spark):
+    from ledgerline.operators.ranking import tile_of_rank
+    cases = [(n, k, r) for n in range(1, 61) for k in range(1, 8) for r in range(1, n + 1)]
+    df = spark.createDataFrame(cases, "n long, k long, r long")
+    got = {}
+    for k in range(1, 8):
+        part = df.where(F.col("k") == k).select("n", "r", tile_of_rank(F.col("r"), F.col("n"), k)
+                                                .alias("tile"))
+        got.update({(row["n"], k, row["r"]): row["tile"] for row in part.collect()})
+    for n, k, r in cases:
+        q, x = divmod(n, k)
+        sizes = [q + 1 if i < x else q for i in range(k)]
+        bounds = [sum(sizes[:i + 1]) for i in range(k)]
+        expected = next(i + 1 for i, b in enumerate(bounds) if r <= b)
+        assert got[(n, k, r)] == expected, (n, k, r)
