@@ -270,7 +270,7 @@ def _category_batch(folder: str):
             "product_id", "category")
         pairs = delta_join(ch, _line_shape(orders, ["product_id", "quantity", "unit_price",
                                                     "discount"]))
-        pairs = join_into(products, pairs, "product_id").withColumn("rev", line_revenue())
+        pairs = pairs.join(products, "product_id").withColumn("rev", line_revenue())
         sums = pairs.groupBy("category").agg(F.sum("rev").alias("rev"),
                                              F.sum("quantity").alias("units_sold"))
         apply_deltas(ch, batch_id, ["category"], sums,
@@ -287,8 +287,8 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     if result is None:
         return spark.createDataFrame(
             [], "category string, total_orders bigint, units_sold bigint, total_revenue double")
-    return result.select("category",
-                         F.coalesce(F.col("total_orders"), F.lit(0)).cast("long").alias("total_orders"),
+    orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
+    return result.select("category", orders.alias("total_orders"),
                          F.col("units_sold").cast("long").alias("units_sold"),
                          money("rev").alias("total_revenue"))
 
@@ -334,7 +334,8 @@ def stream_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
     return zero.select(
         F.coalesce(money("rev"), F.lit(0.0)).alias("total_revenue"),
         orders.alias("total_orders"),
-        F.coalesce(round_ratio(F.col("rev"), orders, 2, factor=1), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(round_ratio(F.col("rev"), orders, 2, factor=1),
+                   F.lit(0.0)).alias("avg_order_value"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("active_customers"))
 
 
