@@ -1,7 +1,7 @@
 """Batch jobs that run many reports and write them for review.
 
-``analysis_report_book`` is the analyst's notebook as a job: the eight core
-reports and their follow-on analyses. ``dashboard_refresh`` computes every
+``analysis_report_book`` runs the analysts' standard report set as one job:
+the eight core reports and their follow-on analyses. ``dashboard_refresh`` computes every
 panel of the dashboard for one filter from one shared filtered line set.
 Both write one Parquet folder per result and return an index of what they
 wrote (name, rows, path), read back from the written files.

@@ -2,8 +2,8 @@
 
 Every row starts from ``spark.range`` and every random value is a hashed
 draw of (seed, purpose, row number), so output does not depend on
-partitioning and any slice can be regenerated alone. Sizes, weights and the
-taxonomy follow the shop simulator the reports were designed on.
+partitioning and any slice can be regenerated alone. Default sizes, weights
+and the product taxonomy are the shop's standard test-data settings.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ START = dt.date(2024, 1, 1)
 END = dt.date(2025, 12, 31)
 CHURN_CUTOFF = START + dt.timedelta(days=180)
 
-# Generator weights, as in the shop simulator.
+# Generator weights for coded values, basket sizes, quantities and discounts.
 REGION_WEIGHTS = {"West": 0.35, "East": 0.30, "South": 0.20, "Midwest": 0.15}
 SEGMENT_WEIGHTS = {"Premium": 0.20, "Regular": 0.55, "Budget": 0.25}
 STATUS_WEIGHTS = {"Delivered": 0.72, "Shipped": 0.12, "Cancelled": 0.08, "Returned": 0.05,
