@@ -24,6 +24,7 @@ BASE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -47,7 +48,7 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if not key.startswith("spark.ui") and spark.conf.get(key, None) != value:
+        if key.startswith(("spark.sql.", "spark.checkpoint")) and spark.conf.get(key, None) != value:
             try:
                 spark.conf.set(key, value)
             except Exception:  # static settings of an already running session
