@@ -125,6 +125,30 @@ class BatchChanges:
                 rows.write.mode("append").parquet(f"{self.store}/base/{table}")
 
 
+def _version(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.parquet(f"{store}/result/v={batch_id}")
+    except AnalysisException:
+        return None
+
+
+def result_before(spark: SparkSession, store: str,
+                  batch_id: int) -> tuple[DataFrame | None, int]:
+    """The result as it stands when ``batch_id`` starts, and the batch id that wrote it.
+
+    Micro-batch ids are consecutive, so the version is normally that of the
+    batch itself (a replay) or of the one before; both are opened directly,
+    and only when neither exists are all versions listed.
+    """
+    for candidate in (batch_id, batch_id - 1):
+        found = _version(spark, store, candidate)
+        if found is not None:
+            return found, candidate
+    return latest_result(spark, store)
+
+
 def latest_result(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
     """The newest result version and its batch id (-1 when there is none)."""
     try:
@@ -150,7 +174,7 @@ def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: D
     for name, keys in key_sets.items():
         seen = _read_or_empty(spark, f"{store}/seen/{name}", keys.schema)
         fresh_sets[name] = not_stored(keys.distinct(), seen, keys.columns).checkpoint(eager=True)
-    old, last = latest_result(spark, store)
+    old, last = result_before(spark, store, batch_id)
     if last < batch_id:
         parts = [sums] + [fresh.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
                           for name, fresh in fresh_sets.items()]
