@@ -193,7 +193,7 @@ def _after(metric: str, cid: str, cut_metric, cut_id, descending: bool) -> Colum
 
 
 def approx_tile(df: DataFrame, metric: str, descending: bool, tiles: int, out: str,
-                sample_rows: int = 200_000, seed: int = 42) -> DataFrame:
+                sample_rows: int = 200_000, seed: int = 42, rows: int | None = None) -> DataFrame:
     """Tile from cut keys taken at the quantiles of a bounded random sample.
 
     The cut keys are composite (metric, customer_id), so runs of equal metric
@@ -202,7 +202,7 @@ def approx_tile(df: DataFrame, metric: str, descending: bool, tiles: int, out: s
     standard deviation near 0.0011 x n; when the population is smaller than
     the sample the cuts are exact.
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
     fraction = min(1.0, sample_rows / n)
@@ -232,7 +232,8 @@ def approx_rfm_scores(t: ShopTables, as_of: dt.date = RFM_AS_OF,
     checkpoint_root(t.spark)
     metrics = _metrics_with_customers(t, as_of).select(
         "customer_id", "recency_days", "frequency", "monetary").checkpoint(eager=True)
-    scored = approx_tile(metrics, "recency_days", True, 4, "r_score", sample_rows)
-    scored = approx_tile(scored, "frequency", False, 4, "f_score", sample_rows)
-    scored = approx_tile(scored, "monetary", False, 4, "m_score", sample_rows)
+    n = metrics.count()
+    scored = approx_tile(metrics, "recency_days", True, 4, "r_score", sample_rows, rows=n)
+    scored = approx_tile(scored, "frequency", False, 4, "f_score", sample_rows, rows=n)
+    scored = approx_tile(scored, "monetary", False, 4, "m_score", sample_rows, rows=n)
     return scored.select("customer_id", "r_score", "f_score", "m_score")
