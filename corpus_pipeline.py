@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.mixing import LANGUAGE_TARGETS, mixed
 from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.llm.packing import packed_digests
-from ledgerline.llm.quality import only_good
+from ledgerline.llm.text_quality import only_good
 from ledgerline.llm.storage import read_table, saved
 from ledgerline.llm.toxicity import without_toxic
 
