@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that languages reach their shares of the tokens; each stays at least once."""
-    return mixed(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_TARGETS, least=1.0)
+    return mixed(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), LANGUAGE_TARGETS, least=1.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def contexts(symbols: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts = np.searchsorted(text, text)
     last = np.where(place > starts, np.roll(symbols, 1), SYMBOLS)
     frequent = np.maximum.accumulate(np.where(symbols != RARE, place, -1))
-    before = np.where(place - 2 >= 0, frequent[place - 2], -1)
+    before = np.where(place >= 2, frequent[np.maximum(place - 2, 0)], -1)
     return last, np.where(before >= starts, symbols[before], SYMBOLS)
 
 

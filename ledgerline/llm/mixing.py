@@ -22,27 +22,30 @@ from ledgerline.llm.storage import read_table, saved
 
 #: Languages of the mix and their shares of its tokens.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
-#: Most labelled documents that marker words are learned from, and markers for each domain.
-LABELLED_SAMPLE, MARKERS = 20_000, 16
+#: Labelled documents that marker words are learned from, about, and markers for each domain.
+LABELLED_SAMPLE, MARKERS = 10_000, 16
 #: Gradient steps at most, and the miss of any domain's share at which they end.
 STEPS, CLOSE = 60, 1e-4
 
 
 def words_of(text: Column | str) -> Column:
-    """The words between white space, lower-cased; null counts as empty."""
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\x0b\f\r", "     ")
+    """The words between blanks, tabs and line ends, lower-cased; null counts as empty."""
+    plain = F.lower(F.coalesce(text, F.lit("")))
+    for mark in "\n\t\r":
+        plain = F.replace(plain, F.lit(mark), F.lit(" "))
     return F.array_remove(F.split(plain, " "), "")
 
 
 def learn_markers(labelled: DataFrame, domains: list[str]) -> DataFrame:
     """Table of ``word, weights``: log-likelihood per domain of a text that holds the word.
 
-    ``labelled`` has ``text`` and ``domain``. Markers are the words whose share of a
-    domain's documents exceeds that of all by most. Rows of other domains, and
-    those beyond the ``LABELLED_SAMPLE`` with the smallest hashes, are not used.
+    ``labelled`` has ``doc_id, text, domain``. Markers are the words whose share of a
+    domain's documents exceeds that of all by most. Rows of other domains are not
+    used; of the rest, the hash of the id picks about ``LABELLED_SAMPLE``.
     """
-    sample = labelled.where(F.col("domain").isin(domains)).select("text", "domain") \
-        .orderBy(F.xxhash64("text"), "domain").limit(LABELLED_SAMPLE)
+    labelled = labelled.where(F.col("domain").isin(domains))
+    share = LABELLED_SAMPLE / max(1, labelled.count())
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     held = sample.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     sizes = sample.groupBy().agg(*(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)))
     counts = held.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"c{k}")
@@ -57,21 +60,25 @@ def learn_markers(labelled: DataFrame, domains: list[str]) -> DataFrame:
     return ahead.withColumn("place", place).where(F.col("place") <= MARKERS).select("word", "weights").distinct()
 
 
-def membership(text: Column | str, markers: DataFrame, domains: list[str]) -> Column:
-    """Chance of each domain for a text, as an array in the order of ``domains``.
+def with_membership(docs: DataFrame, markers: DataFrame, domains: list[str]) -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``membership``, the chance of each of ``domains`` in their order.
 
     A text without marker words, an empty one for example, may be of any domain alike.
     """
     rows = markers.orderBy("word").collect()  # ``MARKERS`` for each domain at most
-    even = F.array(*[F.lit(1 / len(domains))] * len(domains))
-    if not rows:
-        return even
-    weights = F.create_map(*(x for r in rows for x in (F.lit(r.word), F.array(*map(F.lit, r.weights)))))
-    present = F.array_intersect(words_of(text), F.array(*(F.lit(r.word) for r in rows)))
-    total = F.aggregate(present, F.array(*[F.lit(0.0)] * len(domains)),
-                        lambda s, w: F.zip_with(s, F.element_at(weights, w), lambda a, b: a + b))
-    return F.transform(total, lambda x: 1 / F.aggregate(total, F.lit(0.0), lambda s, y: s + F.exp(
-        F.least(y - x, F.lit(500.0)))))
+    even = F.array(*[F.lit(0.0)] * len(domains))
+    weights = F.create_map(F.lit(""), even, *(
+        x for r in rows for x in (F.lit(r.word), F.array(*map(F.lit, r.weights)))))
+    markers = F.array(F.lit(""), *(F.lit(r.word) for r in rows))
+    # Each step is a column of its own, so that no text is cut into words twice.
+    return docs.withColumn("mixing_words", words_of("text")) \
+        .withColumns({"n_tokens": F.size("mixing_words").cast("long"),
+                      "mixing_words": F.array_intersect("mixing_words", markers)}) \
+        .withColumn("mixing_words", F.aggregate("mixing_words", even, lambda s, w: F.zip_with(
+            s, F.element_at(weights, w), lambda a, b: a + b))) \
+        .withColumn("membership", F.transform("mixing_words", lambda x: 1 / F.aggregate(
+            "mixing_words", F.lit(0.0), lambda s, y: s + F.exp(F.least(y - x, F.lit(500.0)))))) \
+        .drop("mixing_words")
 
 
 def _rate(member: Column, steps: list[list[float]], least: float) -> Column:
@@ -90,7 +97,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
                  least: float = 0.0) -> DataFrame:
     """``docs`` with ``n_tokens, membership, rate, copies``, which replace columns of these names.
 
-    ``labelled`` has ``text, domain``; ``targets`` gives each domain's share of the
+    ``labelled`` has ``doc_id, text, domain``; ``targets`` gives each domain's share of the
     tokens. The mix is as large as it must be for no domain to lose tokens.
     ``membership`` maps each domain to its chance. ``copies`` rounds the rate up or
     down, by a draw from the hash of ``doc_id`` and text, so that the mean is the rate.
@@ -101,9 +108,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     """
     domains = sorted(targets)
     shares = [targets[d] / sum(targets.values()) for d in domains]
-    size = F.size(words_of("text")).cast("long")
-    known = docs.withColumns({"n_tokens": size, "membership": membership(
-        F.col("text"), learn_markers(labelled, domains), domains)})
+    known = with_membership(docs, learn_markers(labelled, domains), domains)
     known = saved(known, "memberships")
 
     def sums(steps: list[list[float]]) -> list[float]:
@@ -135,5 +140,5 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], le
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that bring the ``documents`` table to ``LANGUAGE_TARGETS``, learned from its language labels."""
     docs = read_table(spark, folder, "documents")
-    return mixing_rates(docs.select("doc_id", "text"), docs.select("text", F.col("lang").alias("domain")),
+    return mixing_rates(docs.select("doc_id", "text"), docs.select("doc_id", "text", F.col("lang").alias("domain")),
                         LANGUAGE_TARGETS).drop("text")

@@ -86,7 +86,7 @@ def learn(rows: Sparse, positive: np.ndarray, prior: float, size: int, steps: in
 
 
 def boundary(scores: np.ndarray, positive: np.ndarray, prior: float) -> float:
-    """The score that parts the two classes.
+    """The score that parts the two classes; without two scores, the one that gives all the prior.
 
     The non-negative risk with errors in place of losses is nearly flat where
     the classes lie apart. Of all cuts within one standard error of its
@@ -95,7 +95,7 @@ def boundary(scores: np.ndarray, positive: np.ndarray, prior: float) -> float:
     pos, unl = np.sort(scores[positive]), np.sort(scores[~positive])
     cuts = np.unique(scores)
     if not len(pos) or not len(unl) or len(cuts) < 2:
-        return 0.0
+        return float(np.log(1 - prior) - np.log(prior))
     cuts, gaps = (cuts[1:] + cuts[:-1]) / 2, np.diff(cuts)
     missed = np.searchsorted(pos, cuts) / len(pos)
     called = 1 - np.searchsorted(unl, cuts) / len(unl)
@@ -124,9 +124,13 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, label: str, features: Fe
     smallest hash of their id, so a run repeats exactly and only the sample, as
     feature columns, reaches the driver. ``sparse`` is for wide hashed features
     that speak for label 1 only: it keeps few columns, with positive weights.
+    Without any labels, a sparse model finds nothing and the other gives all texts
+    a score of 0.5.
     """
     share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    prior = min(max(share or 0.0, 1e-3), 1 - 1e-3)
+    if share is None:
+        share = 0.0 if sparse else 0.5
+    prior = min(max(share, 1e-3), 1 - 1e-3)
     order = [F.xxhash64("doc_id"), "doc_id"]
     trusted = labels.where(F.col(label) == 1).select("doc_id").distinct().orderBy(*order).limit(positives)
     rest = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(*order).limit(unlabelled)
