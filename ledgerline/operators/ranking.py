@@ -62,37 +62,11 @@ def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
     return F.when(rank <= big, first).otherwise(rest).cast("long")
 
 
-#: Populations up to this many rows are ranked by one task with the built-in
-#: window. Measured on 8 cores, the distributed rank is already faster at five
-#: million rows (three tiles: 34 s against 43 s), so the bound stays well below.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def add_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int,
-              single_task_rows: int = SINGLE_TASK_ROWS,
-              rows_at_most: int | None = None) -> DataFrame:
-    """Add one equal-size tile column per entry of ``orders`` (name -> total order).
-
-    Up to ``single_task_rows`` rows, built-in ``ntile`` windows rank them in
-    one task; above it every tile uses the distributed rank. Both give the
-    same tiles. ``rows_at_most`` is a known upper bound on the row count (for
-    example the size of the table the rows were keyed from); when it is within
-    the limit the windows run straight away, otherwise the rows are
-    materialised once and counted.
-    """
-    def windows(frame: DataFrame) -> DataFrame:
-        return frame.select("*", *[F.ntile(tiles).over(Window.orderBy(*order)).cast("long")
-                                   .alias(name) for name, order in orders.items()])
-
-    if rows_at_most is not None and rows_at_most <= single_task_rows:
-        return windows(df)
-    checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    if base.count() <= single_task_rows:
-        return windows(base)
+def add_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int) -> DataFrame:
+    """Add one equal-size tile column per entry of ``orders`` (name -> total order)."""
     for name, order in orders.items():
-        base = add_tile(base, order, tiles, name)
-    return base
+        df = add_tile(df, order, tiles, name)
+    return df
 
 
 def add_tile(df: DataFrame, order_by: Sequence[Column], tiles: int, out: str) -> DataFrame:

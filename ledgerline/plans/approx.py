@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import line_revenue, money, months_between_calendar, year_month
 from ledgerline.model import ShopTables, shop_query
-from ledgerline.operators.lines import completed_orders, customers_once, join_lines
+from ledgerline.operators.lines import completed_orders, join_lines
 from ledgerline.plans.dashboard import filtered_lines
 
 RSD = 0.01
@@ -55,7 +55,7 @@ def approx_cohort_activity(t: ShopTables) -> DataFrame:
     """Estimated distinct active customers per signup cohort and order month;
     the set of cells and their periods are exact."""
     orders = completed_orders(t, "customer_id", "order_date", dated=True, with_customer=True)
-    signups = customers_once(t, "signup_date").where(F.col("signup_date").isNotNull())
+    signups = t.customers.select("customer_id", "signup_date").where(F.col("signup_date").isNotNull())
     joined = orders.select("customer_id", "order_date").join(signups, "customer_id")
     cells = joined.groupBy(
         year_month("signup_date").alias("cohort_month"),
@@ -67,7 +67,7 @@ def approx_cohort_activity(t: ShopTables) -> DataFrame:
 @shop_query
 def approx_region_buyers(t: ShopTables) -> DataFrame:
     """Exact revenue with estimated distinct buyers and orders per customer region."""
-    orders = completed_orders(t, "customer_id").join(customers_once(t, "region"), "customer_id")
+    orders = completed_orders(t, "customer_id").join(t.customers.select("customer_id", "region"), "customer_id")
     lines = join_lines(orders, t, "quantity", "unit_price", "discount")
     lines = lines.withColumn("rev", line_revenue())
     region = lines.groupBy("region").agg(

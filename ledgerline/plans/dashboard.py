@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import completed, line_revenue, money, round_ratio, year_month
 from ledgerline.model import NO_FILTER, RFM_AS_OF, SalesFilter, ShopTables, shop_query
-from ledgerline.operators.lines import customers_once, join_lines, products_columns
+from ledgerline.operators.lines import join_lines, products_columns
 from ledgerline.plans import rfm
 from ledgerline.session import checkpoint_root
 
@@ -51,7 +51,9 @@ def filtered_lines(t: ShopTables, f: SalesFilter = NO_FILTER, *, dated: bool = F
         orders = orders.where(F.col("order_date").isNotNull())
     wanted = list(customer_cols) + (["region"] if f.regions is not None
                                     and "region" not in customer_cols else [])
-    customers = customers_once(t, *wanted)
+    # A repeated customer row repeats its lines, which the line join drops; without a
+    # dedup here, the join's exchange can be split when one customer has many orders.
+    customers = t.customers.select("customer_id", *wanted)
     if f.regions is not None:
         customers = customers.where(F.col("region").isin(*f.regions))
     customers = customers.select("customer_id", *customer_cols)
@@ -169,10 +171,9 @@ def filtered_category_revenue(t: ShopTables, start=None, end=None, regions=None,
                                         **_BARE))
 
 
-def rfm_distribution_of(lines: DataFrame, as_of: dt.date = RFM_AS_OF,
-                        rows_at_most: int | None = None) -> DataFrame:
+def rfm_distribution_of(lines: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     dated = lines.where(F.col("order_date").isNotNull())
-    return rfm.segment_distribution(rfm.metrics_from_lines(dated, as_of), rows_at_most)
+    return rfm.segment_distribution(rfm.metrics_from_lines(dated, as_of))
 
 
 @shop_query
@@ -186,7 +187,7 @@ def filtered_rfm_distribution(t: ShopTables, start=None, end=None, regions=None,
     """
     lines = filtered_lines(t, _filter_of(start, end, regions, categories, f), dated=True,
                            **_BARE)
-    return rfm_distribution_of(lines, as_of, rfm.customer_bound(t))
+    return rfm_distribution_of(lines, as_of)
 
 
 @shop_query
@@ -229,6 +230,6 @@ def dashboard_panels(t: ShopTables, f: SalesFilter = NO_FILTER,
         "filtered_top_products": top_products_of(t, lines),
         "filtered_region_revenue": region_revenue_of(lines),
         "filtered_category_revenue": categories_of(lines),
-        "filtered_rfm_distribution": rfm_distribution_of(lines, as_of, rfm.customer_bound(t)),
+        "filtered_rfm_distribution": rfm_distribution_of(lines, as_of),
     }
 

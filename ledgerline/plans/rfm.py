@@ -74,19 +74,10 @@ def monetary_order() -> list[Column]:
     return [F.col("monetary").asc_nulls_first(), F.col("customer_id").asc()]
 
 
-def score(metrics: DataFrame, rows_at_most: int | None = None) -> DataFrame:
-    """Add r_score, f_score and m_score: equal-size quartiles, 4 always best.
-
-    ``rows_at_most`` bounds the number of scored customers; without it the
-    metrics are materialised once and counted to choose the ranking path.
-    """
+def score(metrics: DataFrame) -> DataFrame:
+    """Add r_score, f_score and m_score: equal-size quartiles, 4 always best."""
     return add_tiles(metrics, {"r_score": recency_order(), "f_score": frequency_order(),
-                               "m_score": monetary_order()}, 4, rows_at_most=rows_at_most)
-
-
-def customer_bound(t: ShopTables) -> int:
-    """Stored customer rows: every scored population is a subset of them."""
-    return t.customers.count()
+                               "m_score": monetary_order()}, 4)
 
 
 def segment_label() -> Column:
@@ -111,14 +102,14 @@ def segment(scored: DataFrame) -> DataFrame:
 def rfm_scores(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """rfm_metrics plus quartile scores: r by recency descending, f by frequency
     and m by monetary ascending (null first), ties by customer id."""
-    scored = score(_metrics_with_customers(t, as_of), customer_bound(t))
+    scored = score(_metrics_with_customers(t, as_of))
     return _output(scored, "r_score", "f_score", "m_score")
 
 
 @shop_query
 def rfm_segments(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """rfm_scores plus the score total and the rule-based segment label."""
-    return _output(segment(score(_metrics_with_customers(t, as_of), customer_bound(t))),
+    return _output(segment(score(_metrics_with_customers(t, as_of))),
                    "r_score", "f_score", "m_score", "rfm_total", "rfm_segment")
 
 
@@ -146,26 +137,26 @@ def segment_counts_of(seg: DataFrame) -> DataFrame:
 def rfm_segment_summary(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Size and mean recency, frequency and monetary value per segment, means
     rounded to one place with ties to the even digit."""
-    return segment_summary_of(segment(score(_metrics_with_customers(t, as_of), customer_bound(t))))
+    return segment_summary_of(segment(score(_metrics_with_customers(t, as_of))))
 
 
 @shop_query
 def rfm_segment_counts(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Number of customers in each RFM segment present."""
-    return segment_counts_of(segment(score(_metrics_with_customers(t, as_of), customer_bound(t))))
+    return segment_counts_of(segment(score(_metrics_with_customers(t, as_of))))
 
 
 @shop_query
 def rfm_segment_by_region(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Customers per region (as stored; null a group) and segment. Scores are
     computed over all customers together, not per region."""
-    seg = segment(score(_metrics_with_customers(t, as_of), customer_bound(t)))
+    seg = segment(score(_metrics_with_customers(t, as_of)))
     return seg.groupBy("region", "rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def segment_distribution(metrics: DataFrame, rows_at_most: int | None = None) -> DataFrame:
+def segment_distribution(metrics: DataFrame) -> DataFrame:
     """Segment sizes and shares of a population of RFM metrics."""
-    seg = segment(score(metrics, rows_at_most))
+    seg = segment(score(metrics))
     counts = seg.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
     total = F.sum("customers").over(Window.partitionBy())
     return counts.select("rfm_segment", "customers",

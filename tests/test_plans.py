@@ -60,6 +60,6 @@ def test_line_table_is_shuffled_at_most_once(spark, data_dir):
 def test_large_rfm_population_does_not_use_one_partition(spark, tables):
     metrics = rfm.metrics_from_lines(rfm._rfm_lines(tables), rfm.RFM_AS_OF)
     from ledgerline.operators.ranking import add_tiles
-    scored = add_tiles(metrics, {"r_score": rfm.recency_order()}, 4, single_task_rows=0)
+    scored = add_tiles(metrics, {"r_score": rfm.recency_order()}, 4)
     plan = plan_of(scored)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]

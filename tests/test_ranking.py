@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import add_tile, add_tiles, global_rank
+from ledgerline.operators.ranking import add_tile, global_rank
 
 
 def brute_tiles(rows, key, tiles):
@@ -39,17 +39,6 @@ def test_distributed_tile_matches_ntile(spark, n):
     assert got == brute_tiles(rows, order_key, 4)
 
 
-def test_both_paths_agree(spark):
-    rng = random.Random(3)
-    rows = [(f"C{i:05d}", rng.randint(0, 5), rng.random()) for i in range(300)]
-    df = spark.createDataFrame(rows, "customer_id string, f int, m double")
-    orders = {"f_score": [F.col("f").asc(), F.col("customer_id").asc()],
-              "m_score": [F.col("m").desc(), F.col("customer_id").asc()]}
-    small = add_tiles(df, orders, 4).collect()
-    large = add_tiles(df, orders, 4, single_task_rows=0).collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, large))
-
-
 def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") % 7).alias("k"), F.col("id"))
     ranked = global_rank(df, [F.col("k").asc(), F.col("id").asc()], "r").collect()
