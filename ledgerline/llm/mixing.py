@@ -53,7 +53,7 @@ def learn_markers(labelled: DataFrame, domains: list[str]) -> DataFrame:
     shares = [(F.col(f"c{k}") + 0.5) / (F.col(f"n{k}") + 1) for k in range(len(domains))]
     # One row of sizes, joined to the words of a bounded sample.
     # A marker is in one of fifty texts of some domain at least; most words are in far fewer.
-    counts = counts.join(F.broadcast(sizes), F.lit(True)).where(F.greatest(*shares) >= 0.02) \
+    counts = counts.join(F.broadcast(sizes), F.lit(True)).where(F.greatest(F.lit(0.0), *shares) >= 0.02) \
         .select("word", F.array(*shares).alias("shares"))
     mean = F.aggregate("shares", F.lit(0.0), lambda s, x: s + x) / len(domains)
     ahead = counts.select("word", F.transform("shares", lambda x: F.log(x)).alias("weights"),
