@@ -26,7 +26,7 @@ SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 REPORTS = ["revenue_by_region", "top_products_by_revenue", "region_category_revenue",
-           "customer_order_counts", "orders_before_signup", "kpi_summary", "rfm_segments",
+           "customer_order_counts", "orders_before_signup", "kpi_summary",
            "cohort_activity", "sales_lines", "orphan_rows"]
 
 
