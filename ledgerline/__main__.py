@@ -2,6 +2,7 @@
 
     python -m ledgerline monthly_revenue_trend /data/shop --show 30
     python -m ledgerline rfm_segments /data/shop --out /data/reports/rfm_segments
+    python -m ledgerline kpi_summary /data/shop --start 2025-01-01 --region Pacific --region Central
     python -m ledgerline --list
 
 The session comes from ``build_session``; pass ``--master`` to run locally.
@@ -13,6 +14,7 @@ import argparse
 import inspect
 import sys
 
+from ledgerline.model import SalesFilter
 from ledgerline.plans import (approx, conform, dashboard, jobs, operations, products, quality,
                               retention, revenue, rfm)
 from ledgerline.sources import shop_files
@@ -48,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
+    parser.add_argument("--start", help="first order date of a dashboard report, as 2025-01-31")
+    parser.add_argument("--end", help="last order date of a dashboard report")
+    parser.add_argument("--region", action="append", help="customer region to keep; repeatable")
+    parser.add_argument("--category", action="append", help="product category to keep; repeatable")
     parser.add_argument("--list", action="store_true", help="list the reports")
     args = parser.parse_args(argv)
     available = reports()
@@ -56,9 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in available or not args.folder:
         parser.error(f"unknown report {args.report!r} or missing folder; see --list")
+    options = {}
+    if args.start or args.end or args.region or args.category:
+        if "f" not in inspect.signature(available[args.report]).parameters:
+            parser.error(f"{args.report} takes no dates, regions or categories")
+        options["f"] = SalesFilter(args.start, args.end, args.region, args.category)
     from ledgerline.session import build_session
     spark = build_session(f"ledgerline-{args.report}", master=args.master)
-    result = available[args.report](spark, args.folder)
+    result = available[args.report](spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

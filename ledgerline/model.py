@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +77,27 @@ CODED_COLUMNS = (
 RFM_AS_OF = dt.date(2026, 1, 1)
 
 
+def require_columns(stored: Iterable[str], name: str) -> None:
+    """Fail when ``stored`` lacks a declared column of table ``name``."""
+    missing = set(SCHEMAS[name].fieldNames()) - set(stored)
+    if missing:
+        raise ValueError(f"{name} lacks columns {sorted(missing)}")
+
+
+def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` with the table's declared schema; a missing
+    column or a stored type that does not fit fails."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    require_columns(spark.read.parquet(path).columns, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 class ShopTables:
     """The four shop tables as lazily read DataFrames.
 
     Tables are opened on first use with their declared schemas, so a report
-    touches only the tables it joins and no Parquet footers are read just to
-    infer types.
+    touches only the tables it joins. A table that lacks a declared column fails
+    instead of reading as nulls.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
@@ -107,8 +122,7 @@ class ShopTables:
         if name not in self._frames:
             if self._folder is None:
                 raise KeyError(f"no {name} table given")
-            self._frames[name] = self._spark.read.schema(SCHEMAS[name]).parquet(
-                f"{self._folder}/{name}.parquet")
+            self._frames[name] = read_declared(self._spark, self._folder, name)
         return self._frames[name]
 
     @property

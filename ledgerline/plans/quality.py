@@ -107,7 +107,8 @@ def domain_violations(t: ShopTables) -> DataFrame:
         key = KEYS[name]
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                              expr.alias("bad_value")) for c, expr in rules]))
-        bad = df.select(key, pairs.alias("v")).select(key, "v.column_name", "v.bad_value")
+        faulty = df.where(F.coalesce(*[expr for _, expr in rules]).isNotNull())
+        bad = faulty.select(key, pairs.alias("v")).select(key, "v.column_name", "v.bad_value")
         bad = bad.where(F.col("bad_value").isNotNull()).distinct()
         counts = bad.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("n_rows"))
         frames.append(counts.select(F.lit(name).alias("table_name"), "column_name",

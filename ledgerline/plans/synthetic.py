@@ -204,15 +204,17 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
 def generate_shop_dataset(spark: SparkSession, dest: str, n_customers: int = 1000,
                           n_products: int = 120, n_orders: int = 5000,
                           seed: int = 42) -> DataFrame:
-    """Generate the four tables and write them as CSV folders under ``dest``.
-    Returns table_name and n_rows written."""
+    """Generate the four tables and write them as CSV folders under ``dest``, which
+    ``sources.shop_files.load_csv_tables`` loads. Orders count as recorded on the day
+    they were placed. Returns table_name and n_rows written."""
     customers = generate_customers(spark, n_customers, seed, with_churn_flag=True)
     customers = customers.checkpoint(eager=True)
     products = generate_products(spark, n_products, seed).checkpoint(eager=True)
     orders = generate_orders(customers, n_orders, seed).checkpoint(eager=True)
     items = generate_order_items(orders, products, seed)
     tables = {"customers": customers.drop("churned"), "products": products,
-              "orders": orders, "order_items": items}
+              "shop_orders": orders.withColumn("recorded_at", F.col("order_date").cast("timestamp")),
+              "order_items": items}
     for name, df in tables.items():
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{dest}/{name}")
     parts = [spark.read.options(**CSV_OPTIONS).csv(f"{dest}/{name}").agg(

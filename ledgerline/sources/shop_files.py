@@ -11,8 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.model import KEYS, SCHEMAS, TABLE_NAMES
+from ledgerline.model import KEYS, SCHEMAS, TABLE_NAMES, read_declared, require_columns
 from ledgerline.session import work_folder
 
 #: CSV dialect: header line, comma separators, double quotes around fields that
@@ -49,9 +50,7 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
     """Columns of ``df`` matched to the declared schema of ``name`` by name and
     cast to the declared types; a missing column fails, extra columns are dropped.
     Under ANSI mode a value that does not fit its type fails the job."""
-    missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{name} lacks columns {missing}")
+    require_columns(df.columns, name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
@@ -67,12 +66,6 @@ def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
-def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's declared schema; a stored
-    column whose type does not fit fails the read."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
 def _counts(frames: dict[str, DataFrame], label: str = "n_rows") -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias(label)).select(F.lit(name).alias("table_name"), label)
              for name, df in frames.items()]
@@ -98,27 +91,44 @@ def export_csv_tables(spark: SparkSession, folder: str, dest: str | None = None)
 _EMPTY_MARK = "\u0001"
 
 
-def read_csv_table(spark: SparkSession, csv_folder: str, name: str) -> DataFrame:
-    """Read one CSV folder with the declared schema.
+def read_csv_table(spark: SparkSession, csv_folder: str, name: str,
+                   line_breaks: bool = True) -> DataFrame:
+    """Read one CSV folder with the declared types, columns matched by header name.
 
-    The header must name the declared columns (checked, not assumed); a
-    malformed record or a value that does not fit its type fails the job.
-    An unquoted empty field is null and a quoted one ("") an empty string.
-    Multi-line parsing keeps quoted line breaks; it reads each file in one
-    task, so parallelism comes from the writer's many part files.
+    All files of the folder share one header, in any order; further columns are
+    dropped. A missing column fails at once, a malformed record or a value
+    that does not fit its type when it is read. An unquoted empty field is null
+    and a quoted one ("") an empty string. Quoted fields may hold line breaks,
+    for which Spark reads each file in one task; pass ``line_breaks=False`` for
+    large files without them, which are then split.
     """
     schema = SCHEMAS[name]
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
-          .option("mode", "FAILFAST").option("multiLine", "true")
-          .option("enforceSchema", "false").csv(f"{csv_folder.rstrip('/')}/{name}"))
+    path = f"{csv_folder.rstrip('/')}/{name}"
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks)
+    header = reader.csv(path).columns
+    require_columns(header, name)
+    types = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    df = (reader.schema(stored).option("emptyValue", _EMPTY_MARK)
+          .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
     return df.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def read_csv_tables(spark: SparkSession, csv_folder: str) -> DataFrame:
-    """Read the four CSV exports in ``csv_folder``; returns table_name and n_rows read."""
-    return _counts({name: read_csv_table(spark, csv_folder, name) for name in TABLE_NAMES})
+    """Read the four CSV exports in ``csv_folder``; returns table_name and n_rows read.
+
+    A plain count would parse no field. Counting by a hash of all columns
+    makes every value pass the reader's type checks.
+    """
+    parsed = {}
+    for name in TABLE_NAMES:
+        df = read_csv_table(spark, csv_folder, name)
+        parsed[name] = df.groupBy(F.pmod(F.xxhash64(*df.columns), F.lit(64)).alias("part")).count()
+    return reduce(lambda a, b: a.unionByName(b), [
+        df.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows") for name, df in parsed.items()])
 
 
 def deduplicate_raw_rows(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -144,32 +154,41 @@ class DuplicateKeyError(ValueError):
     """A table still repeats a key after exact repeats were dropped."""
 
 
-def load_shop_tables(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
-    """Full, repeatable refresh of the analytics tables in ``dest``.
+def write_analytics_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
+    """Replace ``<dest>/<table>.parquet`` for each of the four tables, exact repeats kept once.
 
-    1. Read the four raw tables with their declared types.
-    2. Keep exact repeated rows once, written to ``<dest>/_staging/<table>``.
-    3. Check on the staged copies that every first-column key is unique; if a
-       key repeats, raise ``DuplicateKeyError`` before any analytics table
-       is touched.
-    4. Replace ``<dest>/<table>`` wholly from the staged copy.
-
-    Nulls, orphans, odd spellings and out-of-range values load as they are.
-    Returns table_name and n_rows written. A rerun after a stop repeats
-    every step from the raw tables and leaves identical tables.
+    Columns are matched by name and cast to their declared types. Keys are checked
+    before anything is written: if one still repeats, ``DuplicateKeyError`` is
+    raised and ``dest`` stays as it was. Reports open ``dest`` like any folder
+    of shop tables. Returns table_name and n_rows written.
     """
-    dest = dest or work_folder(spark, "analytics_tables", folder)
-    staging = f"{dest}/_staging"
-    for name in TABLE_NAMES:
-        distinct_laid_out(read_declared(spark, folder, name), name).write.mode(
-            "overwrite").parquet(f"{staging}/{name}")
-    for name in TABLE_NAMES:
+    tables = {name: conform_table(tables[name], name) for name in TABLE_NAMES}
+    for name, df in tables.items():
         key = KEYS[name]
-        repeated = (spark.read.parquet(f"{staging}/{name}").groupBy(key).count()
-                    .where(F.col("count") > 1).limit(5).collect())
+        repeated = df.distinct().groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
         if repeated:
             shown = ", ".join(repr(r[key]) for r in repeated)
             raise DuplicateKeyError(f"{name}.{key} repeats after dropping exact repeats: {shown}")
-    for name in TABLE_NAMES:
-        spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{dest}/{name}")
-    return _counts({name: spark.read.parquet(f"{dest}/{name}") for name in TABLE_NAMES})
+    for name, df in tables.items():
+        distinct_laid_out(df, name).write.mode("overwrite").parquet(table_path(dest, name))
+    return _counts({name: spark.read.parquet(table_path(dest, name)) for name in TABLE_NAMES})
+
+
+def load_shop_tables(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Full, repeatable refresh of the analytics tables in ``dest`` from Parquet.
+
+    Nulls, orphans, odd spellings and out-of-range values load as they are; see
+    ``write_analytics_tables`` for checks and result. A rerun after a stop repeats
+    every step from the raw tables and leaves identical tables.
+    """
+    dest = dest or work_folder(spark, "analytics_tables", folder)
+    return write_analytics_tables(
+        spark, {name: read_declared(spark, folder, name) for name in TABLE_NAMES}, dest)
+
+
+def load_csv_tables(spark: SparkSession, csv_folder: str, dest: str | None = None) -> DataFrame:
+    """The same refresh from the CSV folders ``<csv_folder>/<table>``, as exported
+    by ``export_csv_tables`` or generated by ``plans.synthetic``."""
+    dest = dest or work_folder(spark, "analytics_tables_csv", csv_folder)
+    return write_analytics_tables(
+        spark, {name: read_csv_table(spark, csv_folder, name) for name in TABLE_NAMES}, dest)

@@ -38,55 +38,35 @@ from ledgerline.streaming.ingest import source_stream
 TAG = "_table"
 
 
-def tagged_union(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame:
+def tagged_union(spark: SparkSession, folder: str, tables: list[str],
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """One stream holding the rows of ``tables``, columns prefixed by table name."""
     streams = []
     for table in tables:
-        s = source_stream(spark, folder, table)
+        s = source_stream(spark, folder, table, max_files_per_trigger)
         streams.append(s.select(F.lit(table).alias(TAG),
                                 *[F.col(c).alias(f"{table}__{c}") for c in s.columns]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in any store that Spark reads."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-#: A micro-batch side up to this many rows is broadcast into joins with the
-#: stored history, so the history is scanned but never shuffled. Above it the
-#: join falls back to a shuffle join.
-BROADCAST_ROWS = 5_000_000
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
-def _small(df: DataFrame) -> DataFrame | None:
-    """``df`` marked for broadcast when its counted size is within the bound."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else None
-
-
-def join_into(history: DataFrame, batch_side: DataFrame, keys: list[str] | str) -> DataFrame:
-    """Inner join of a (small) batch-derived frame with a (large) stored frame."""
-    small = _small(batch_side)
-    if small is not None:
-        return history.join(small, keys)
-    return batch_side.join(history, keys)
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` whose keys are absent from ``stored``.
-
-    The stored keys that occur in the batch are found with a semi-join
-    against the broadcast batch keys, then removed from the batch: the stored
-    table is read once and not shuffled.
-    """
-    batch_keys = rows.select(*keys).distinct()
-    small = _small(batch_keys)
-    if small is None:
-        return rows.join(stored.select(*keys), keys, "left_anti")
-    found = stored.select(*keys).join(small, keys, "left_semi")
-    return rows.join(found, keys, "left_anti")
+    """``rows`` whose keys are absent from ``stored``."""
+    return rows.join(stored.select(*keys), keys, "left_anti")
 
 
 class BatchChanges:
@@ -126,12 +106,9 @@ class BatchChanges:
 
 
 def _version(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(f"{store}/result/v={batch_id}")
-    except AnalysisException:
-        return None
+    """A result version, if its write was completed: Spark adds ``_SUCCESS`` last."""
+    path = f"{store}/result/v={batch_id}"
+    return spark.read.parquet(path) if _exists(spark, f"{path}/_SUCCESS") else None
 
 
 def result_before(spark: SparkSession, store: str,
@@ -140,7 +117,7 @@ def result_before(spark: SparkSession, store: str,
 
     Micro-batch ids are consecutive, so the version is normally that of the
     batch itself (a replay) or of the one before; both are opened directly,
-    and only when neither exists are all versions listed.
+    and only when neither is complete are all versions listed.
     """
     for candidate in (batch_id, batch_id - 1):
         found = _version(spark, store, candidate)
@@ -150,15 +127,15 @@ def result_before(spark: SparkSession, store: str,
 
 
 def latest_result(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    """The newest result version and its batch id (-1 when there is none)."""
-    try:
-        versions = spark.read.parquet(f"{store}/result")
-    except AnalysisException:
-        return None, -1
-    last = versions.agg(F.max("v")).first()[0]
-    if last is None:
+    """The newest complete result version and its batch id (-1 when there is none)."""
+    if not _exists(spark, f"{store}/result"):
         return None, -1
-    return versions.where(F.col("v") == last).drop("v"), int(last)
+    files = spark.read.schema("v long").parquet(f"{store}/result")
+    for row in files.select("v").distinct().orderBy(F.desc("v")).toLocalIterator():
+        found = _version(spark, store, row["v"])
+        if found is not None:
+            return found, row["v"]
+    return None, -1
 
 
 def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: DataFrame,
@@ -193,7 +170,8 @@ def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: D
 
 def start_view(spark: SparkSession, folder: str, job: str, tables: list[str],
                on_batch: Callable[[BatchChanges, int], None],
-               every: str | None = None) -> tuple[StreamingQuery, str]:
+               every: str | None = None,
+               max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, str]:
     """Start a maintained view; returns the running query and its store folder.
 
     With ``every`` (for example ``"1 minute"``) it keeps running on that
@@ -205,16 +183,19 @@ def start_view(spark: SparkSession, folder: str, job: str, tables: list[str],
     def handle(batch: DataFrame, batch_id: int) -> None:
         on_batch(BatchChanges(batch, store, tables), batch_id)
 
-    writer = (tagged_union(spark, folder, tables).writeStream.foreachBatch(handle)
+    stream = tagged_union(spark, folder, tables, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{store}/checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(), store
 
 
 def run_view(spark: SparkSession, folder: str, job: str, tables: list[str],
-             on_batch: Callable[[BatchChanges, int], None]) -> str:
+             on_batch: Callable[[BatchChanges, int], None],
+             max_files_per_trigger: int | None = None) -> str:
     """Run a maintained view over the files available now; returns its store folder."""
-    query, store = start_view(spark, folder, job, tables, on_batch)
+    query, store = start_view(spark, folder, job, tables, on_batch,
+                              max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return store
 
@@ -232,8 +213,7 @@ def delta_join(ch: BatchChanges, shape: dict[str, Callable[[DataFrame], DataFram
     its projection. By the delta rule the new joined rows are the union, over
     the tables T_i with new rows, of T_1_old .. T_(i-1)_old x new T_i x
     T_(i+1)_all .. T_k_all. Each term starts from the new rows and walks the
-    chain outwards, broadcasting the growing batch side into each stored
-    table while its counted size allows.
+    chain outwards; Spark's own size check decides which joins broadcast.
     """
     tables = [t for t in CHAIN if t in shape]
     terms = []
@@ -246,7 +226,7 @@ def delta_join(ch: BatchChanges, shape: dict[str, Callable[[DataFrame], DataFram
             other = tables[j]
             history = shape[other](ch.old[other] if j < i else ch.all(other))
             link = LINKS[(other, tables[j + 1])] if j < i else LINKS[(tables[j - 1], other)]
-            acc = join_into(history, acc, link)
+            acc = acc.join(history, link)
         terms.append(acc)
     if not terms:
         acc = shape[tables[0]](ch.old[tables[0]])
@@ -274,11 +254,12 @@ def _monthly_batch(ch: BatchChanges, batch_id: int) -> None:
                  {"orders": pairs.select("year_month", "order_id")})
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, folder: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Completed-order revenue and distinct orders per month, kept current as
     orders and lines arrive in any order, late or repeated."""
     store = run_view(spark, folder, "stream_monthly_revenue", ["shop_orders", "order_items"],
-                     _monthly_batch)
+                     _monthly_batch, max_files_per_trigger)
     result, _ = latest_result(spark, store)
     if result is None:
         return spark.createDataFrame([], "year_month string, monthly_revenue double, orders bigint")
@@ -302,11 +283,12 @@ def _category_batch(folder: str):
     return on_batch
 
 
-def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_revenue(spark: SparkSession, folder: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct orders, units and revenue per product category, kept current as
     orders and lines arrive; products are the catalogue in ``folder``."""
     store = run_view(spark, folder, "stream_category_revenue", ["shop_orders", "order_items"],
-                     _category_batch(folder))
+                     _category_batch(folder), max_files_per_trigger)
     result, _ = latest_result(spark, store)
     if result is None:
         return spark.createDataFrame(
@@ -340,12 +322,14 @@ def _kpi_batch(ch: BatchChanges, batch_id: int) -> None:
                   "customers": tuples.select("g", "customer_id")})
 
 
-def stream_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_kpi_totals(spark: SparkSession, folder: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running headline figures over all completed orders while the four tables
     arrive as streams in any order: revenue (per-line rounding), orders,
     average order value and active customers; all 0 before anything matches."""
     store = run_view(spark, folder, "stream_kpi_totals",
-                     ["order_items", "shop_orders", "products", "customers"], _kpi_batch)
+                     ["order_items", "shop_orders", "products", "customers"], _kpi_batch,
+                     max_files_per_trigger)
     result, _ = latest_result(spark, store)
     zero = spark.range(1).select(F.lit(0).alias("g"))
     if result is not None:
@@ -363,7 +347,8 @@ def stream_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("active_customers"))
 
 
-def stream_customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_order_counts(spark: SparkSession, folder: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct completed orders per customer id, kept current as order rows
     arrive, late or repeated.
 
@@ -372,7 +357,7 @@ def stream_customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     the batch id, and the current count is the latest entry per customer.
     """
     store = work_folder(spark, "stream_customer_order_counts", folder)
-    orders = source_stream(spark, folder, "shop_orders")
+    orders = source_stream(spark, folder, "shop_orders", max_files_per_trigger)
     counts = (orders.where(completed() & F.col("customer_id").isNotNull())
               .dropDuplicates(["order_id"])
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count")))

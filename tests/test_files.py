@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.model import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, SCHEMAS, TABLE_NAMES
-from ledgerline.plans import conform
+from ledgerline.plans import conform, revenue, synthetic
+from ledgerline.session import checkpoint_root
 from ledgerline.sources import shop_files
 
 from conftest import as_bag
@@ -60,6 +63,22 @@ def test_csv_reader_fails_on_malformed_values(spark, scratch):
         shop_files.read_csv_table(spark, f"{scratch}/bad", "order_items").collect()
 
 
+def test_csv_counts_parse_every_value_and_match_headers_by_name(spark, raw_folder, scratch):
+    out = f"{scratch}/csv"
+    shop_files.export_csv_tables(spark, raw_folder, out)
+    items = spark.createDataFrame(ITEMS, ORDER_ITEMS_SCHEMA)
+    other_order = items.select(*reversed(items.columns))
+    other_order.write.mode("overwrite").options(**shop_files.CSV_OPTIONS).csv(f"{out}/order_items")
+    assert as_bag(shop_files.read_csv_table(spark, out, "order_items").collect()) == as_bag(ITEMS)
+    assert {r["table_name"]: r["n_rows"] for r in shop_files.read_csv_tables(spark, out).collect()} == {
+        name: len(rows) for name, rows in ROWS.items()}
+    # Made up for the test: a quantity that is no number.
+    items.withColumn("quantity", F.lit("three")).write.mode("overwrite").option("header", "true").csv(
+        f"{out}/order_items")
+    with pytest.raises(Exception):
+        shop_files.read_csv_tables(spark, out).collect()
+
+
 def test_load_keeps_exact_repeats_once_and_is_repeatable(spark, raw_folder, scratch):
     dest = f"{scratch}/analytics"
     first = as_bag(shop_files.load_shop_tables(spark, raw_folder, dest).collect())
@@ -76,8 +95,25 @@ def test_load_fails_without_writing_when_a_key_repeats(spark, raw_folder, scratc
     dest = f"{scratch}/analytics"
     with pytest.raises(shop_files.DuplicateKeyError):
         shop_files.load_shop_tables(spark, raw_folder, dest)
-    with pytest.raises(Exception):
-        spark.read.parquet(f"{dest}/customers").collect()
+    assert not Path(dest).exists()
+
+
+def test_missing_column_fails_loads_and_reports(spark, raw_folder, scratch):
+    items = spark.createDataFrame(ITEMS, ORDER_ITEMS_SCHEMA).drop("discount")
+    items.write.mode("overwrite").parquet(f"{raw_folder}/order_items.parquet")
+    with pytest.raises(ValueError, match="discount"):
+        shop_files.load_shop_tables(spark, raw_folder, f"{scratch}/analytics")
+    with pytest.raises(ValueError, match="discount"):
+        revenue.monthly_revenue_trend(spark, raw_folder)
+
+
+def test_generated_data_loads_and_feeds_reports(spark, scratch):
+    checkpoint_root(spark)
+    synthetic.generate_shop_dataset(spark, f"{scratch}/csv", 50, 20, 200)
+    loaded = shop_files.load_csv_tables(spark, f"{scratch}/csv", f"{scratch}/shop")
+    assert {r["table_name"]: r["n_rows"] for r in loaded.collect()}["shop_orders"] == 200
+    trend = revenue.monthly_revenue_trend(spark, f"{scratch}/shop").collect()
+    assert trend and all(r["monthly_revenue"] > 0 for r in trend)
 
 
 def test_dedup_is_idempotent(spark, raw_folder, scratch):

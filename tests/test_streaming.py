@@ -51,7 +51,7 @@ def batch_tables(spark, folder):
 
 def test_ingest_keeps_distinct_rows_and_resumes(spark, arriving):
     source, folder = arriving
-    out = ingest.stream_ingest_orders(spark, folder)
+    out = ingest.stream_ingest_orders(spark, folder, max_files_per_trigger=1)
     expected = batch_tables(spark, folder).orders.distinct()
     assert as_bag(out.collect()) == as_bag(expected.collect())
     stage_more(spark, source, folder)
@@ -61,6 +61,13 @@ def test_ingest_keeps_distinct_rows_and_resumes(spark, arriving):
     assert out.count() == out.select("order_id").distinct().count()
 
 
+def test_each_destination_receives_every_row(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    expected = batch_tables(spark, folder).orders.distinct().count()
+    for dest in ("first", "second"):
+        assert ingest.stream_ingest_orders(spark, folder, f"{scratch}/{dest}").count() == expected
+
+
 def stage_more(spark, source, folder):
     write_parts(spark, source, folder, "shop_orders", [F.col("order_id") >= "O00000000900",
                                                        F.col("order_id") < "O00000000100"])
@@ -70,19 +77,19 @@ def test_views_match_batch_before_and_after_late_orders(spark, arriving):
     source, folder = arriving
     for step in range(2):
         t = batch_tables(spark, folder)
-        monthly = views.stream_monthly_revenue(spark, folder)
+        monthly = views.stream_monthly_revenue(spark, folder, max_files_per_trigger=1)
         trend = revenue.monthly_revenue_trend(t).select("year_month", "monthly_revenue")
         orders = revenue.average_order_value_by_month(t).select("year_month", "orders")
         assert as_bag(monthly.collect()) == as_bag(trend.join(orders, "year_month").collect())
 
-        category = views.stream_category_revenue(spark, folder)
+        category = views.stream_category_revenue(spark, folder, max_files_per_trigger=1)
         batch_cat = revenue.revenue_by_category(t).drop("revenue_share_pct")
         assert as_bag(category.collect()) == as_bag(batch_cat.collect())
 
-        kpis = views.stream_kpi_totals(spark, folder)
+        kpis = views.stream_kpi_totals(spark, folder, max_files_per_trigger=1)
         assert as_bag(kpis.collect()) == as_bag(dashboard.kpi_summary(t).collect())
 
-        counts = views.stream_customer_order_counts(spark, folder)
+        counts = views.stream_customer_order_counts(spark, folder, max_files_per_trigger=1)
         assert as_bag(counts.collect()) == as_bag(retention.customer_order_counts(t).collect())
         if step == 0:
             stage_more(spark, source, folder)
@@ -128,3 +135,21 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     t = ShopTables.read(spark, folder)
     assert base_counts == {"shop_orders": t.orders.distinct().count(),
                            "order_items": t.items.distinct().count()}
+
+
+def test_half_written_result_is_not_taken_as_complete(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    tables = ["shop_orders", "order_items"]
+    store = f"{scratch}/store"
+    batch = tagged_batch(spark, folder, tables)
+    # Made up for the test: what a stop during the final file moves leaves behind.
+    broken = spark.createDataFrame([("2024-01", 1)], "year_month string, orders long")
+    broken.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{store}/result/v=0")
+    assert views.latest_result(spark, store) == (None, -1)
+    views._monthly_batch(views.BatchChanges(batch, store, tables), 0)
+    result, last = views.latest_result(spark, store)
+    whole = revenue.average_order_value_by_month(ShopTables.read(spark, folder))
+    assert last == 0
+    assert as_bag(result.select("year_month", "orders").collect()) == as_bag(
+        whole.select("year_month", "orders").collect())
