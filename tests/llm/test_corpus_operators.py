@@ -217,14 +217,25 @@ def test_language_model_counts(spark):
             assert row.n_known == sum(counts[x] > 0 for x in found)
 
 
-def test_symbol_probabilities_add_up():
-    model = language_model.Model()
+@pytest.mark.parametrize("size", [1, 2, 16, 241, 5000])
+def test_symbol_probabilities_add_up(size):
+    model = language_model.Model(language_model.huffman(np.arange(size) ** 2))
     model.weights += np.random.default_rng(1).normal(0, 0.5, model.weights.shape).astype(np.float32)
-    every = np.arange(language_model.SYMBOLS)
+    every = np.arange(model.tree.nodes.shape[1])
+    assert len(every) >= size
     total = model.run(every, np.full_like(every, 5), np.full_like(every, 9), learn=False)
     assert np.exp(total).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_learns_contexts_of_all_common_words(spark):
+    """Each of 600 equally frequent words is followed by one other, always the same."""
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"left{k} right{k}" for k in draw.choices(range(300), k=150))) for i in range(600)]
+    got = language_model.score_texts(documents(spark, rows).select("doc_id", "text")).where("held_out").agg(
+        F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (got[0] - got[1]) / got[2] > 0.7
+
+
 def test_fingerprints_of_edits(spark):
     rows = [r for r in odd_texts() if r[0] is not None]
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, rows)).collect()}
