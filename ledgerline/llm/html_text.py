@@ -22,12 +22,16 @@ from ledgerline.llm.storage import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Elements without text of the page, and where each ends. A page that ends within one
+#: of ``RAW`` has no more markup, as in browsers; without their end tag, others are ordinary elements.
+RAW = frozenset("script style title textarea iframe".split())
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+          for tag in (*RAW, "noscript", "template", "select", "svg", "object")}
 #: Elements that stand within a line of text; all others part blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
@@ -85,15 +89,24 @@ def text_blocks_of(page: str) -> list[TextBlock]:
         linked = 0
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    unclosed = set()  # hidden elements without an end tag in the rest of the page
+    while token := _TOKEN.search(page, at):
         text = page[at:token.start()]
         at = token.end()
         if text:
             parts.append(text)
             linked += len(text.strip()) if in_link else 0
-        if token[3] is None:
+        if token[2] is None:
             continue
-        closing, tag = token[2], token[3].lower()
+        closing, tag = token[1], token[2].lower()
+        if tag in HIDDEN and not closing:
+            if token[3].endswith("/"):
+                continue
+            end = None if tag in unclosed else HIDDEN[tag].search(page, at)
+            if end or tag in RAW:
+                at = end.end() if end else len(page)
+                continue
+            unclosed.add(tag)
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -101,7 +114,7 @@ def text_blocks_of(page: str) -> list[TextBlock]:
                 in_link = 0 if closing else 1
             continue
         close_block()
-        if tag in VOID:
+        if tag in VOID or tag == "head":  # the head's end tag may be left out; all it holds is hidden or void
             continue
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
@@ -112,7 +125,7 @@ def text_blocks_of(page: str) -> list[TextBlock]:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                 stack.pop()  # its end tag was left out
             opened += 1
-            own = _evidence(tag, token[4])
+            own = _evidence(tag, token[3])
             inner = stack[-1][1]
             # Within boilerplate, only an article or main part is content again.
             stack.append((tag, own if own < 0 and not (tag == "header" and inner > 0 and own == ELEMENTS["header"])

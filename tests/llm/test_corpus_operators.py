@@ -160,6 +160,15 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<head id=header><title>T</title>", "<body><svg width='1'/>",
+    "<body><svg/><svg><text>no</text></svg>", "<body><script src='a.js'/>", "<body><svg><path d='M0 0'>",
+    "<body><object data='a'>", "<HEAD><STYLE>p {}</STYLE></HEAD>"])
+def test_page_text_after_elements_without_end_tag(before):
+    article = "<article><p>The whole article is here.</p><p>It has two parts.</p></article>"
+    assert html_text.main_text(before + article) == "The whole article is here.\nIt has two parts."
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(4)
     for _ in range(60):
