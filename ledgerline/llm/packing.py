@@ -6,8 +6,10 @@ least room that still fits; a segment tree over the room left finds it in
 logarithmic time.
 
 Each task packs its own part of the documents, ``BUFFER`` pieces at a time, so
-nothing is shuffled and memory does not follow the data. Sequences that are not
-full stay open for the next pieces of the task.
+memory does not follow the data. Documents are dealt to the tasks, and ordered
+within each, by a hash: every buffer holds the whole mix of lengths, however the
+documents are stored. Sequences that are not full stay open for the next pieces of
+the task.
 """
 
 from __future__ import annotations
@@ -198,7 +200,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0
         if rows:
             yield from placed()
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
+    # The text is part of the hash, so that rows without an id spread too.
+    dealt = docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(id_col, text_col).alias("deal"))
+    return dealt.repartition("deal").sortWithinPartitions("deal").drop("deal").mapInArrow(
         packed, f"`{id_col}` long, piece int, start long, length long, ids binary, "
                 "sequence_id long, offset long")
 

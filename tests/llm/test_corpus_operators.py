@@ -117,6 +117,14 @@ def test_packing_round_trip(spark):
     assert packing.pack(documents(spark, []), file).count() == 0
 
 
+def test_packing_pairs_lengths_that_are_stored_apart(spark):
+    """Short documents come first, in files of their own; each fits with one long document."""
+    rows = [(i, "a " * (89 if i < 3000 else 109)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    pieces = packing.pack(docs, packing.default_tokenizer(), size=200)
+    assert pieces.select("sequence_id").distinct().count() < 1.1 * 3000
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 101, 500)
