@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -99,12 +100,13 @@ def fast_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     For byte-level BPE vocabularies that fold case and drop white space: words
     between blanks then have ids of their own, which are remembered. Words of
     Latin letters are cut by the tokenizer's own pattern here, all others by
-    the tokenizer. Strings of special tokens count as ordinary text.
+    the tokenizer. So are words that hold one of the tokenizer's added tokens.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    holds_added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE).search
     normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
     tokenize = tokenizer.model.tokenize
     cut = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
@@ -117,6 +119,8 @@ def fast_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     parts: dict[str, bytes] = {}
 
     def ids_of(word: str) -> bytes:
+        if holds_added(word):
+            return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if word.isprintable() and max(word) < "\u0250":
             found = [x if x.isascii() else x.encode().decode("latin-1").translate(letters)
                      for x in cut(word.lower())]

@@ -125,6 +125,16 @@ def test_packing_pairs_lengths_that_are_stored_apart(spark):
     assert pieces.select("sequence_id").distinct().count() < 1.1 * 3000
 
 
+def test_encoder_keeps_added_tokens():
+    """Texts with the tokenizer's own marks, made up for the test."""
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        content = file.read()
+    encode, tokenizer = packing.fast_encoder(content), Tokenizer.from_str(content)
+    for text in ("end <|endoftext|> here", "a<|endoftext|>b", "<|startoftext|><|endoftext|>", "<|ENDOFTEXT|> x",
+                 "two\n<|startoftext|>\twords é<|endoftext|>.", "<|endoftext", "x" * 70 + "<|endoftext|>"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 101, 500)
