@@ -6,8 +6,10 @@ one bucket of each of ``TABLES`` tables; a query looks into its nearest
 ``1 / PROBED`` of the buckets of each. Candidates are ranked by their exact inner
 product in double precision.
 
-Where lengths differ, rows get one more coordinate that brings all to the same
-length, so that the largest inner product is the smallest angle.
+Where lengths differ, rows are indexed in bands, whose lengths differ by a factor of
+two at most. They get one more coordinate that brings all of a band to the same
+length, so that the largest inner product is the smallest angle. A query looks into
+every band. Queries that find too few rows are compared with all.
 """
 
 from __future__ import annotations
@@ -42,14 +44,21 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
 
 
 def _buckets(vectors: pa.Array, longest: float | None, size: int, probes: int) -> pa.Array:
-    """The nearest ``probes`` signed axes of each vector, in each table, as table * 2 * size + axis."""
+    """The nearest ``probes`` signed axes of each vector, in each table, as table * 2 * size + axis.
+
+    With ``longest``, the length of the longest row, each band of rows has buckets of its own:
+    band * ``TABLES`` * 2 * size is added.
+    """
     given = np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
     padded = np.zeros((len(given), size))
     padded[:, :given.shape[1]] = given
+    length = np.linalg.norm(given, axis=1)[:, None]
+    band = np.zeros((len(given), 1), np.int64)
     if longest is None:
-        padded /= np.linalg.norm(given, axis=1)[:, None]
+        padded /= length
     else:
-        padded /= longest
+        band = np.maximum(0, np.floor(-np.log2(length / longest))).astype(np.int64)
+        padded /= longest * 0.5**band
         if size > given.shape[1]:
             padded[:, given.shape[1]] = np.sqrt(np.maximum(0, 1 - (padded**2).sum(1)))
     found = []
@@ -57,7 +66,7 @@ def _buckets(vectors: pa.Array, longest: float | None, size: int, probes: int) -
         turned = rotated(padded, table)
         near = np.argpartition(-np.concatenate([turned, -turned], 1), probes - 1, axis=1)[:, :probes]
         found.append(near + table * 2 * size)
-    return pa.array(list(np.concatenate(found, 1).astype(np.int32)), pa.list_(pa.int32()))
+    return pa.array(list((np.concatenate(found, 1) + band * TABLES * 2 * size).astype(np.int32)), pa.list_(pa.int32()))
 
 
 def best(query: np.ndarray, rows: np.ndarray, ids: np.ndarray, rough: np.ndarray, k: int) -> tuple:
@@ -111,18 +120,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     def buckets_near(some: pa.Array) -> pa.Array:
         return _buckets(some, None, size, max(1, 2 * size // PROBED))
 
-    placed = rows.select("id", "v", F.explode(bucket_of("v")).alias("bucket"))
-    probing = queries.select("query", "v", F.explode(buckets_near("v")).alias("bucket"))
-    # One row for each bucket, 2 * size * TABLES at most.
-    blocks = F.broadcast(placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
-                         .join(probing.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int")
-                                                             .alias("query_blocks")), "bucket"))
-
-    def dealt(side: DataFrame, key: str, own: str, other: str, named: tuple[str, str]) -> DataFrame:
-        return side.join(blocks, "bucket").withColumn(named[0], F.pmod(F.hash(key), own)) \
-            .withColumn(named[1], F.explode(F.sequence(F.lit(0), F.col(other) - 1))) \
-            .select("bucket", "row_block", "query_block", key, "v")
-
     def ranked(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asking) and len(held):
@@ -134,13 +131,38 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
                     found.append(pd.DataFrame({"query": query, "id": near, "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "score": []})
 
-    by = ["bucket", "row_block", "query_block"]
-    found = dealt(probing, "query", "query_blocks", "row_blocks", ("query_block", "row_block")).groupBy(*by) \
-        .cogroup(dealt(placed, "id", "row_blocks", "query_blocks", ("row_block", "query_block")).groupBy(*by)) \
-        .applyInPandas(ranked, "query long, id long, score double")
-    # A row found in several tables has one rank.
     near = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    found = found.withColumn("place", F.dense_rank().over(near)).where(F.col("place") <= k + 1).distinct()
+
+    def nearest_of(found: DataFrame) -> DataFrame:
+        # A row found in several tables has one rank.
+        return found.select("query", "id", "score").withColumn("place", F.dense_rank().over(near)) \
+            .where(F.col("place") <= k + 1).distinct()
+
+    def compared(placed: DataFrame, probing: DataFrame) -> DataFrame:
+        """The nearest rows of each query among those whose ``bucket`` is, but for the band, one of its own."""
+        # One row for each bucket, 2 * size * TABLES in each band at most.
+        blocks = F.broadcast(
+            placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
+            .withColumn("probe", F.col("bucket") % (TABLES * 2 * size))
+            .join(probing.groupBy("probe").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), "probe"))
+
+        def dealt(side: DataFrame, on: str, key: str, own: str, other: str, named: tuple[str, str]) -> DataFrame:
+            return side.join(blocks, on).withColumn(named[0], F.pmod(F.hash(key), own)) \
+                .withColumn(named[1], F.explode(F.sequence(F.lit(0), F.col(other) - 1))) \
+                .select(F.col("bucket").alias("part"), "row_block", "query_block", key, "v")
+
+        by = ["part", "row_block", "query_block"]
+        asking = dealt(probing, "probe", "query", "query_blocks", "row_blocks", ("query_block", "row_block"))
+        held = dealt(placed, "bucket", "id", "row_blocks", "query_blocks", ("row_block", "query_block"))
+        return nearest_of(asking.groupBy(*by).cogroup(held.groupBy(*by))
+                          .applyInPandas(ranked, "query long, id long, score double"))
+
+    found = saved(compared(rows.select("id", "v", F.explode(bucket_of("v")).alias("bucket")),
+                           queries.select("query", "v", F.explode(buckets_near("v")).alias("probe"))), "found")
+    enough = found.groupBy("query").count().where(F.col("count") >= min(k + 1, rows.count()))
+    lacking = queries.join(enough, "query", "left_anti")
+    if not lacking.isEmpty():
+        found = nearest_of(found.union(compared(rows.withColumn("bucket", F.lit(0)), lacking.withColumn("probe", F.lit(0)))))
 
     same = asked.join(queries, "v").select(F.col("id").alias("query_id"), "query")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))

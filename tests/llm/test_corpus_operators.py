@@ -309,6 +309,24 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize(("n", "longest"), [(10, 1), (1500, 100)])
+def test_neighbours_of_few_rows_and_beside_a_very_long_one(spark, n, longest):
+    vectors = np.random.default_rng(3).normal(size=(n, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1] *= longest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {i: set() for i in range(0, n, 10)}
+    for row in neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect():
+        got[row.query_id].add(row.vec_id)
+    found = 0
+    for query, ids in got.items():
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        assert len(ids) == min(20, n - 1)
+        found += len(ids & set(np.argsort(-score)[:min(20, n - 1)].tolist()))
+    assert found >= 0.9 * min(20, n - 1) * len(got)
+
+
 def test_mix_reaches_targets(spark):
     """Two made-up languages, told apart by a few words."""
     rows = [(i, prose(i, 40) + (" zig zag" if i % 4 else " hum hom"), "zig" if i % 4 else "hum") for i in range(400)]
