@@ -90,7 +90,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     # Few bytes become many rows here, so the words are spread over all cores first.
     words = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
-    signed_words = words.select("word", "n", F.explode(signed("word")).alias("signature"))
+    signed_words = saved(words.select("word", "n", signed("word").alias("signatures")), "signatures")
+    signed_words = signed_words.select("word", "n", F.explode("signatures").alias("signature"))
     other = signed_words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
     pairs = signed_words.join(other, "signature").where(
         (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("signature").distinct()
