@@ -1,4 +1,4 @@
-"""Exact global ranks and equal-size tiles without a single-partition window.
+"""Exact global ranks without a single-partition window.
 
 ``row_number()`` or ``ntile()`` over a window with no PARTITION BY moves every
 row into one task. Here the rows are range-partitioned on the full sort key
@@ -49,29 +49,3 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
     if total_col:
         ranked = ranked.withColumn(total_col, F.col("_total"))
     return ranked.drop("_row_id", "_part", "_local", "_offset", "_total")
-
-
-def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
-    """Tile number 1..tiles of a 1-based rank when ``total`` rows are cut into
-    ``tiles`` consecutive tiles of equal size, the first ``total mod tiles`` one larger."""
-    q = (total / F.lit(tiles)).cast("long")
-    x = total % F.lit(tiles)
-    big = x * (q + 1)
-    first = F.floor((rank - 1) / (q + 1)) + 1
-    rest = x + F.floor((rank - big - 1) / F.when(q > 0, q)) + 1
-    return F.when(rank <= big, first).otherwise(rest).cast("long")
-
-
-def add_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int) -> DataFrame:
-    """Add one equal-size tile column per entry of ``orders`` (name -> total order)."""
-    for name, order in orders.items():
-        df = add_tile(df, order, tiles, name)
-    return df
-
-
-def add_tile(df: DataFrame, order_by: Sequence[Column], tiles: int, out: str) -> DataFrame:
-    """Add ``out`` = equal-size tile (like SQL NTILE) in the total order ``order_by``,
-    ranked without gathering the rows into one task."""
-    ranked = global_rank(df, order_by, "_tile_rank", "_tile_total")
-    return (ranked.withColumn(out, tile_of_rank(F.col("_tile_rank"), F.col("_tile_total"), tiles))
-            .drop("_tile_rank", "_tile_total"))

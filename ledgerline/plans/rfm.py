@@ -1,9 +1,9 @@
 """RFM segmentation: recency, frequency and monetary value per buying customer.
 
 Scores are equal-size quartiles in a global order with ties broken by
-customer id. They are computed with the distributed rank in
-``operators.ranking`` rather than ``ntile()`` over an unpartitioned window,
-which would pull every customer into one task.
+customer id. The nine customers that end a quartile are found by distributed
+selection (``operators.selection``), so the customers are neither sorted nor
+pulled into one task as ``ntile()`` over an unpartitioned window would do.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions import line_revenue, round_ratio
 from ledgerline.model import RFM_AS_OF, ShopTables, shop_query
 from ledgerline.operators.lines import completed_orders, customers_once, join_lines
-from ledgerline.operators.ranking import add_tiles
-from ledgerline.session import checkpoint_root
+from ledgerline.operators.selection import with_tiles
+from ledgerline.session import stored
+
 
 def metrics_from_lines(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Per customer: recency_days, frequency and monetary (rounded DECIMAL).
@@ -62,22 +63,18 @@ def rfm_metrics(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     return _output(_metrics_with_customers(t, as_of))
 
 
-def recency_order() -> list[Column]:
-    return [F.col("recency_days").desc(), F.col("customer_id").asc()]
-
-
-def frequency_order() -> list[Column]:
-    return [F.col("frequency").asc(), F.col("customer_id").asc()]
-
+def score(metrics: DataFrame, slack: float = 0.0) -> DataFrame:
+    """Add r_score, f_score and m_score: equal-size quartiles, 4 always best.
 
-def monetary_order() -> list[Column]:
-    return [F.col("monetary").asc_nulls_first(), F.col("customer_id").asc()]
-
-
-def score(metrics: DataFrame) -> DataFrame:
-    """Add r_score, f_score and m_score: equal-size quartiles, 4 always best."""
-    return add_tiles(metrics, {"r_score": recency_order(), "f_score": frequency_order(),
-                               "m_score": monetary_order()}, 4)
+    r orders by recency descending, f by frequency and m by monetary value in
+    cents ascending, null first; ties go by customer id. With ``slack``, a
+    quartile may end up to that share of all customers too late.
+    """
+    cents = (F.col("monetary") * 100).cast("long")
+    rows = stored(metrics.withColumns({"_r": -F.col("recency_days"), "_f": F.col("frequency"),
+                                       "_m": F.coalesce(cents, F.lit(-(1 << 61)))}), "rfm")
+    return with_tiles(rows, {"r_score": "_r", "f_score": "_f", "m_score": "_m"}, "customer_id", 4, slack) \
+        .drop("_r", "_f", "_m")
 
 
 def segment_label() -> Column:
@@ -163,68 +160,9 @@ def segment_distribution(metrics: DataFrame) -> DataFrame:
                          round_ratio(F.col("customers"), total, 1).alias("share_pct"))
 
 
-# Approximate scores ---------------------------------------------------------
-
-def _cut_positions(n: int, tiles: int) -> list[int]:
-    """1-based position of the last row of tiles 1..tiles-1 for n rows."""
-    q, x = divmod(n, tiles)
-    return [j * (q + 1) if j <= x else x * (q + 1) + (j - x) * q for j in range(1, tiles)]
-
-
-def _after(metric: str, cid: str, cut_metric, cut_id, descending: bool) -> Column:
-    """True when (metric, id) comes after the cut key in the score order."""
-    m, c = F.col(metric), F.col(cid)
-    if cut_metric is None:
-        later_metric = m.isNotNull()
-        same_metric = m.isNull()
-    else:
-        later_metric = (m < F.lit(cut_metric)) if descending else (m > F.lit(cut_metric))
-        same_metric = m == F.lit(cut_metric)
-    return F.coalesce(later_metric | (same_metric & (c > F.lit(cut_id))), F.lit(False))
-
-
-def approx_tile(df: DataFrame, metric: str, descending: bool, tiles: int, out: str,
-                sample_rows: int = 200_000, seed: int = 42, rows: int | None = None) -> DataFrame:
-    """Tile from cut keys taken at the quantiles of a bounded random sample.
-
-    The cut keys are composite (metric, customer_id), so runs of equal metric
-    values are split by id as in the exact order. Only ``tiles - 1`` keys reach
-    the driver. With 200,000 sampled rows a cut's position error has a
-    standard deviation near 0.0011 x n; when the population is smaller than
-    the sample the cuts are exact.
-    """
-    n = df.count() if rows is None else rows
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    fraction = min(1.0, sample_rows / n)
-    sample = df.select(metric, "customer_id")
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    metric_order = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_first()
-    ranked = sample.withColumn("_pos", F.row_number().over(
-        Window.orderBy(metric_order, F.col("customer_id").asc())))
-    size = ranked.count()
-    positions = _cut_positions(size, tiles)
-    cuts = {row["_pos"]: row for row in ranked.where(F.col("_pos").isin(positions)).collect()}
-    expr = F.lit(1)
-    for pos in positions:
-        cut = cuts.get(pos)
-        if cut is not None:
-            expr = expr + F.when(_after(metric, "customer_id", cut[metric], cut["customer_id"],
-                                        descending), 1).otherwise(0)
-    return df.withColumn(out, expr.cast("long"))
-
-
 @shop_query
-def approx_rfm_scores(t: ShopTables, as_of: dt.date = RFM_AS_OF,
-                      sample_rows: int = 200_000) -> DataFrame:
-    """RFM quartile scores from approximate cut points, for populations too
-    large to rank exactly: no global sort, one pass per score over the rows."""
-    checkpoint_root(t.spark)
-    metrics = _metrics_with_customers(t, as_of).select(
-        "customer_id", "recency_days", "frequency", "monetary").checkpoint(eager=True)
-    n = metrics.count()
-    scored = approx_tile(metrics, "recency_days", True, 4, "r_score", sample_rows, rows=n)
-    scored = approx_tile(scored, "frequency", False, 4, "f_score", sample_rows, rows=n)
-    scored = approx_tile(scored, "monetary", False, 4, "m_score", sample_rows, rows=n)
-    return scored.select("customer_id", "r_score", "f_score", "m_score")
+def approx_rfm_scores(t: ShopTables, as_of: dt.date = RFM_AS_OF, slack: float = 0.005) -> DataFrame:
+    """RFM quartile scores from approximate cut points, which take fewer passes
+    over the customers than exact ones: a quartile ends at most ``slack`` of all
+    customers behind its place, whatever their number."""
+    return score(_metrics_with_customers(t, as_of), slack).select("customer_id", "r_score", "f_score", "m_score")

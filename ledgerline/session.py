@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC dates, adaptive execution for join choice,
 #: partition coalescing and skew splitting, and the RocksDB state store so
@@ -87,3 +88,17 @@ def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                    for i in inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/ledgerline/{STATE_LAYOUT}/{job}/{digest}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    Unlike a checkpoint, later passes read only the columns they use. Each call
+    writes a folder of its own, which Spark's file system removes when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerline/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)

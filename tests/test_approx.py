@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.model import ShopTables
-from ledgerline.operators.ranking import global_rank, tile_of_rank
 from ledgerline.plans import approx, dashboard, retention, revenue, rfm
-from ledgerline.plans.rfm import approx_tile
 
 
 @pytest.fixture(scope="module")
@@ -55,21 +52,19 @@ def test_cohort_cells_exact_and_counts_close(tables):
         assert within(est[cell]["approx_active_customers"], row["active_customers"])
 
 
-def test_approx_rfm_scores_exact_when_population_fits_the_sample(tables):
-    exact = rfm.rfm_scores(tables).select("customer_id", "r_score", "f_score", "m_score")
-    approx_scores = rfm.approx_rfm_scores(tables)
-    assert sorted(approx_scores.collect()) == sorted(exact.collect())
-
-
-def test_sampled_cut_points_stay_within_one_percent_of_position(spark):
-    n, tiles, slack = 300_000, 4, 3_000
-    # few distinct values, so ties must be split by id as in the exact order
-    metrics = spark.range(n).select(
-        F.format_string("C%07d", F.col("id")).alias("customer_id"),
-        (F.xxhash64("id") % 7).alias("frequency"))
-    scored = approx_tile(metrics, "frequency", False, tiles, "score", sample_rows=60_000)
-    ranked = global_rank(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "p")
-    total = F.lit(n)
-    lo = tile_of_rank(F.greatest(F.col("p") - slack, F.lit(1)), total, tiles)
-    hi = tile_of_rank(F.least(F.col("p") + slack, total), total, tiles)
-    assert ranked.where((F.col("score") < lo) | (F.col("score") > hi)).count() == 0
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_approximate_scores_stay_within_one_percent_of_position(spark, data_dir, folder):
+    t = ShopTables.read(spark, str(data_dir / folder))
+    scored = {r.customer_id: r for r in rfm.approx_rfm_scores(t).collect()}
+    metrics = rfm.rfm_metrics(t).collect()
+    n = len(metrics)
+    assert len(scored) == n
+    orders = {"r_score": lambda r: (-r.recency_days, r.customer_id), "f_score": lambda r: (r.frequency, r.customer_id),
+              "m_score": lambda r: (r.monetary is not None, r.monetary or 0, r.customer_id)}
+    ends = [j * (n // 4) + min(j, n % 4) for j in (1, 2, 3, 4)]
+    for name, order in orders.items():
+        for place, row in enumerate(sorted(metrics, key=order), 1):
+            got, slack = scored[row.customer_id][name], n // 100
+            allowed = {next(i for i, end in enumerate(ends, 1) if q <= end)
+                       for q in (max(1, place - slack), min(n, place + slack))}
+            assert min(allowed) <= got <= max(allowed)

@@ -166,6 +166,67 @@ def test_date_filter_is_inclusive(shop):
     assert got == [("2024-02", 247.09, 3)]
 
 
+def test_segment_reports(shop):
+    """One buyer each: Ada (West), Ben (East), Cy (West) and Di (South)."""
+    cols = ("rfm_segment", "customers", "avg_recency", "avg_frequency", "avg_monetary")
+    assert rows(rfm.rfm_segment_summary(shop), *cols) == [
+        ("Champions", 1, 361.0, 3.0, 216.2), ("Lost", 1, 700.0, 1.0, 50.0),
+        ("Loyal", 1, 639.0, 2.0, 137.3), ("Potential Loyalist", 1, 672.0, 1.0, 180.0)]
+    assert rows(rfm.rfm_segment_counts(shop), "rfm_segment", "customers") == [
+        ("Champions", 1), ("Lost", 1), ("Loyal", 1), ("Potential Loyalist", 1)]
+    assert rows(rfm.rfm_segment_by_region(shop), "region", "rfm_segment", "customers") == [
+        ("East", "Potential Loyalist", 1), ("South", "Loyal", 1), ("West", "Champions", 1), ("West", "Lost", 1)]
+
+
+def test_segments_are_cut_anew_inside_a_filter(shop):
+    cols = ("rfm_segment", "customers", "share_pct")
+    assert rows(dashboard.filtered_rfm_distribution(shop), *cols) == [
+        ("Champions", 1, 25.0), ("Lost", 1, 25.0), ("Loyal", 1, 25.0), ("Potential Loyalist", 1, 25.0)]
+    # Of two customers one scores 1 and one 2 throughout.
+    west = SalesFilter(regions=["West"])
+    assert rows(dashboard.filtered_rfm_distribution(shop, f=west), *cols) == [("Needs Attention", 2, 100.0)]
+
+
+def test_panels_round_each_line(shop):
+    assert rows(dashboard.filtered_monthly_trend(shop), "month", "revenue", "orders") == [
+        ("2024-01", 176.39, 2), ("2024-02", 247.09, 3), ("2024-04", 80.0, 1), ("2025-01", 80.0, 1)]
+    assert rows(dashboard.filtered_region_revenue(shop), "region", "revenue", "orders") == [
+        ("East", 180.0, 1), ("South", 137.29, 2), ("West", 266.19, 4)]
+    assert rows(dashboard.filtered_category_revenue(shop), "category", "revenue", "units_sold", "orders") == [
+        ("Apparel", 223.48, 8, 5), ("Electronics", 360.0, 4, 3)]
+    assert [tuple(r) for r in dashboard.filtered_top_products(shop).collect()] == [
+        ("Alpha Laptop", "Electronics", 360.0), ("Gamma Footwear", "Apparel", 130.0), ("Beta Shirt", "Apparel", 93.48)]
+
+
+def test_filter_bounds_and_options(shop):
+    assert rows(dashboard.order_date_bounds(shop), "min_date", "max_date") == [(d("2024-01-15"), d("2025-01-05"))]
+    assert rows(dashboard.filter_options(shop), "dimension", "value") == [
+        ("category", "Apparel"), ("category", "Electronics"), ("category", "Sports"),
+        ("region", "East"), ("region", "Midwest"), ("region", "South"), ("region", "West")]
+
+
+def test_cohorts_count_orders_before_signup(shop):
+    cols = ("cohort_month", "order_month", "period_number", "active_customers")
+    assert rows(retention.cohort_activity(shop), *cols) == [
+        ("2024-01", "2024-01", 0, 1), ("2024-01", "2024-02", 1, 3), ("2024-01", "2024-04", 3, 1),
+        ("2024-01", "2025-01", 12, 1), ("2024-02", "2024-01", -1, 1), ("2024-02", "2024-04", 2, 1)]
+    matrix = retention.cohort_retention_matrix(shop).collect()
+    assert [tuple(r) for r in matrix] == [("2024-01", 100.0, 300.0, None, 100.0, *[None] * 8)]
+
+
+def test_buyers_by_number_of_orders(shop):
+    assert rows(retention.customer_order_counts(shop), "customer_id", "order_count") == [
+        ("C00001", 3), ("C00002", 1), ("C00003", 2), ("C00004", 2)]
+    assert rows(retention.buyer_type_split(shop), "buyer_type", "customers", "share_pct") == [
+        ("One-Time", 1, 25.0), ("Repeat Buyers", 3, 75.0)]
+
+
+def test_trend_flags(shop):
+    assert rows(revenue.monthly_trend_flags(shop), "year_month", "growth_filled", "is_growth", "is_holiday") == [
+        ("2024-01", 0.0, True, False), ("2024-02", 40.09, True, False),
+        ("2024-04", -67.62, False, False), ("2025-01", 0.0, True, False)]
+
+
 def test_checks_report_exactly_their_own_fault(spark):
     """One injected fault per check: a repeated order id with different
     content, a null region, and a line whose product is not in the catalogue."""

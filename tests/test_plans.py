@@ -57,9 +57,6 @@ def test_line_table_is_shuffled_at_most_once(spark, data_dir):
     assert len(customer_exchanges) == 2
 
 
-def test_large_rfm_population_does_not_use_one_partition(spark, tables):
-    metrics = rfm.metrics_from_lines(rfm._rfm_lines(tables), rfm.RFM_AS_OF)
-    from ledgerline.operators.ranking import add_tiles
-    scored = add_tiles(metrics, {"r_score": rfm.recency_order()}, 4)
-    plan = plan_of(scored)
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+def test_rfm_scores_neither_sort_nor_gather_customers(spark, tables):
+    plan = plan_of(rfm.score(rfm.metrics_from_lines(rfm._rfm_lines(tables), rfm.RFM_AS_OF)))
+    assert "Exchange" not in plan and "Sort" not in plan and "Window" not in plan

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import add_tile, global_rank
+from ledgerline.operators import selection
+from ledgerline.operators.ranking import global_rank
 
 
 def brute_tiles(rows, key, tiles):
@@ -23,20 +24,23 @@ def brute_tiles(rows, key, tiles):
     return out
 
 
-def order_key(row):
-    # metric ascending with nulls first, then id
-    return (row[1] is not None, row[1] if row[1] is not None else 0, row[0])
+@pytest.mark.parametrize("fetched", [1, 3, 5_000])
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 29, 400])
+def test_selected_tiles_match_ntile(spark, monkeypatch, n, fetched):
+    monkeypatch.setattr(selection, "FETCHED", fetched)
+    monkeypatch.setattr(selection, "BUCKETS", 5)
+    rng = random.Random(n)
+    # Few distinct values in "ties", so long runs of them are split by keys of any length and script.
+    keys = rng.sample([f"{a}{i}{b}" for a in ("", "C", "C0", "é", "漢", "🙂") for i in range(n) for b in ("", "x")], n)
+    rows = [(k, rng.choice([-5, 1, 1, 1, 2, 3]), rng.choice([rng.randrange(-1000, 1000), 1 << 61])) for k in keys]
+    df = spark.createDataFrame(rows, "id string, ties long, spread long").repartition(2)
+    got = selection.with_tiles(df, {"a": "ties", "b": "spread"}, "id", 4).collect()
+    assert {r.id: r.a for r in got} == brute_tiles(rows, lambda r: (r[1], r[0]), 4)
+    assert {r.id: r.b for r in got} == brute_tiles(rows, lambda r: (r[2], r[0]), 4)
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 13, 29, 400])
-def test_distributed_tile_matches_ntile(spark, n):
-    rng = random.Random(n)
-    # few distinct metric values, so long runs of ties are split by id
-    rows = [(f"C{i:05d}", rng.choice([None, 1, 1, 1, 2, 3])) for i in range(n)]
-    df = spark.createDataFrame(rows, "customer_id string, metric int").repartition(3)
-    order = [F.col("metric").asc_nulls_first(), F.col("customer_id").asc()]
-    got = {r["customer_id"]: r["tile"] for r in add_tile(df, order, 4, "tile").collect()}
-    assert got == brute_tiles(rows, order_key, 4)
+def test_tiles_of_nothing(spark):
+    assert selection.with_tiles(spark.createDataFrame([], "id string, m long"), {"t": "m"}, "id", 4).collect() == []
 
 
 def test_global_rank_is_dense_and_ordered(spark):
@@ -45,20 +49,3 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert sorted(r["r"] for r in ranked) == list(range(1, 1001))
     by_rank = sorted(ranked, key=lambda r: r["r"])
     assert [(r["k"], r["id"]) for r in by_rank] == sorted((r["k"], r["id"]) for r in ranked)
-
-
-def test_tile_formula_for_every_rank(spark):
-    from ledgerline.operators.ranking import tile_of_rank
-    cases = [(n, k, r) for n in range(1, 61) for k in range(1, 8) for r in range(1, n + 1)]
-    df = spark.createDataFrame(cases, "n long, k long, r long")
-    got = {}
-    for k in range(1, 8):
-        part = df.where(F.col("k") == k).select("n", "r", tile_of_rank(F.col("r"), F.col("n"), k)
-                                                .alias("tile"))
-        got.update({(row["n"], k, row["r"]): row["tile"] for row in part.collect()})
-    for n, k, r in cases:
-        q, x = divmod(n, k)
-        sizes = [q + 1 if i < x else q for i in range(k)]
-        bounds = [sum(sizes[:i + 1]) for i in range(k)]
-        expected = next(i + 1 for i, b in enumerate(bounds) if r <= b)
-        assert got[(n, k, r)] == expected, (n, k, r)
