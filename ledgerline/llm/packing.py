@@ -5,11 +5,10 @@ sequence are cut. Pieces go, longest first, into the open sequence with the
 least room that still fits; a segment tree over the room left finds it in
 logarithmic time.
 
-Each task packs its own part of the documents, ``BUFFER`` pieces at a time, so
-memory does not follow the data. Documents are dealt to the tasks, and ordered
-within each, by a hash: every buffer holds the whole mix of lengths, however the
-documents are stored. Sequences that are not full stay open for the next pieces of
-the task.
+Texts are encoded where they lie. Their pieces are then dealt to tasks, and
+ordered within each, by a hash: every task sees the whole mix of lengths, however
+the documents are stored. A task packs up to ``BUFFER`` pieces at a time, so memory
+does not follow the data; sequences that are not full stay open for its next pieces.
 """
 
 from __future__ import annotations
@@ -29,8 +28,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import read_table
 
-#: Pieces, and tokens in them, that a task packs at once.
-BUFFER, BUFFER_TOKENS = 16_384, 12_000_000
+#: Pieces, and bytes of their columns, that a task packs at once.
+BUFFER, BUFFER_BYTES = 131_072, 48_000_000
+#: Bytes of token ids that a task hands on at once.
+ENCODED_BYTES = 16_000_000
 #: Words and word parts whose ids a worker remembers; then it starts afresh.
 REMEMBERED = 600_000
 
@@ -155,60 +156,83 @@ def fast_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 _encoders: dict[int, Callable[[str], bytes]] = {}
 
 
-def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pack every document into sequences of at most ``size`` tokens.
+def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of every document and an end id, cut into pieces of at most ``size``.
 
-    Returns one row per piece: ``id_col``, ``piece`` (from 0), ``start`` (the
-    document's tokens before it), ``length``, ``ids`` (binary, unsigned 32-bit
-    little-endian), ``sequence_id`` and ``offset`` (its place there, without
-    gaps). A sequence never mixes two tasks' documents.
-
-    A null or empty text is one piece that holds the end id. Rows that repeat an
-    id, or have a null id, are packed as documents of their own. Other columns
-    are not read. The tokenizer's file is read where the job is started.
+    Returns ``id_col``, ``piece`` (from 0), ``start`` (the document's tokens before
+    it), ``length`` and ``ids`` (binary, unsigned 32-bit little-endian). A null or
+    empty text is one piece that holds the end id. Rows that repeat an id, or have a
+    null id, are documents of their own. Other columns are not read. The
+    tokenizer's file is read where the job is started.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(sent.value)
         if key not in _encoders:
             _encoders[key] = fast_encoder(sent.value)
-        encode, packer = _encoders[key], Packer(size)
-        first = TaskContext.get().partitionId() << 40
-        rows: list[tuple] = []
-        held = 0
-
-        def placed() -> Iterator[pa.RecordBatch]:
-            lengths = np.array([len(r[3]) // 4 for r in rows], np.int64)
-            sequences, offsets = packer.place(lengths)
-            for at in range(0, len(rows), 2048):
-                doc, piece, start, ids = zip(*rows[at:at + 2048], strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(lengths[at:at + 2048]), pa.array(ids, pa.binary()),
-                     pa.array(sequences[at:at + 2048] + first), pa.array(offsets[at:at + 2048])],
-                    [id_col, "piece", "start", "length", "ids", "sequence_id", "offset"])
+        encode, rows, held = _encoders[key], [], 0
+
+        def made() -> pa.RecordBatch:
+            doc, piece, start, ids = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                [id_col, "piece", "start", "length", "ids"])
 
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    rows.append((doc.as_py(), piece, at // 4, ids[at:at + 4 * size]))
+                rows += [(doc.as_py(), piece, at // 4, ids[at:at + 4 * size])
+                         for piece, at in enumerate(range(0, len(ids), 4 * size))]
                 held += len(ids)
-                if len(rows) >= BUFFER or held >= 4 * BUFFER_TOKENS:
-                    yield from placed()
+                if held >= ENCODED_BYTES:
+                    yield made()
                     rows, held = [], 0
         if rows:
-            yield from placed()
+            yield made()
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
+        encoded, f"`{id_col}` long, piece int, start long, length long, ids binary")
+
+
+def placed(pieces: DataFrame, size: int = 2048) -> DataFrame:
+    """Give each row, ``length`` tokens long, its ``sequence_id`` and ``offset`` there (without gaps).
+
+    No sequence holds more than ``size`` tokens or pieces of two tasks. All other
+    columns are kept.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, first = Packer(size), TaskContext.get().partitionId() << 40
+        held: list[pa.RecordBatch] = []
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held)
+            sequences, offsets = packer.place(rows["length"].to_numpy())
+            yield from rows.append_column("sequence_id", pa.array(sequences + first)).append_column(
+                "offset", pa.array(offsets)).to_batches()
+
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= BUFFER or sum(b.nbytes for b in held) >= BUFFER_BYTES:
+                yield from packed()
+                held.clear()
+        if held:
+            yield from packed()
 
-    # The text is part of the hash, so that rows without an id spread too.
-    dealt = docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(id_col, text_col).alias("deal"))
-    return dealt.repartition("deal").sortWithinPartitions("deal").drop("deal").mapInArrow(
-        packed, f"`{id_col}` long, piece int, start long, length long, ids binary, "
-                "sequence_id long, offset long")
+    # All columns are part of the hash, so that rows without an id spread too.
+    types = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
+    dealt = pieces.withColumn("deal", F.xxhash64(*pieces.columns)).repartition("deal").sortWithinPartitions("deal")
+    return dealt.drop("deal").mapInArrow(run, types + ", sequence_id long, offset long")
+
+
+def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
+         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pack every document into sequences of at most ``size`` tokens: `token_pieces`, `placed`."""
+    return placed(token_pieces(docs, tokenizer_file, size, end_id, id_col, text_col), size)
 
 
 def default_tokenizer() -> str:
@@ -218,8 +242,8 @@ def default_tokenizer() -> str:
 
 def packed_digests(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` is packed, with a checksum in place of its ids."""
-    return pack(docs, default_tokenizer()).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(docs, default_tokenizer())
+    return placed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
