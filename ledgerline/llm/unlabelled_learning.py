@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import saved
 
 #: L1 penalty of a sparse model, for one trusted text; it falls with their number.
 PENALTY = 0.05
@@ -115,6 +116,15 @@ class LinearModel(NamedTuple):
 Features = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
+def telling_columns(rows: DataFrame, n_pos: int, n_unl: int) -> np.ndarray:
+    """Columns that positives have clearly more often than unlabelled texts."""
+    share = (F.count("*") - F.sum(F.col("positive").cast("long")) + 0.5) / (n_unl + 1)
+    seen = rows.select("positive", F.explode("columns").alias("column")).groupBy("column").agg(
+        F.sum(F.col("positive").cast("long")).alias("seen"), share.alias("usual"))
+    clear = F.col("seen") / n_pos - F.col("usual") > 3 * F.sqrt(F.col("usual") * (1 - F.col("usual")) / n_pos)
+    return seen.where((F.col("seen") >= 2) & clear).select("column").toArrow()["column"].to_numpy()
+
+
 def train_on_sample(docs: DataFrame, labels: DataFrame, label: str, features: Features, size: int,
                     positives: int, unlabelled: int, sparse: bool = False) -> LinearModel:
     """Learn from at most ``positives`` texts that ``labels`` marks 1 and ``unlabelled`` others.
@@ -122,8 +132,9 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, label: str, features: Fe
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and ``label``, 0 or 1,
     from which the class prior is taken. Both samples are those with the
     smallest hash of their id, so a run repeats exactly and only the sample, as
-    feature columns, reaches the driver. ``sparse`` is for wide hashed features
-    that speak for label 1 only: it keeps few columns, with positive weights.
+    feature columns, reaches the driver. ``sparse`` is for wide hashed features of
+    value 1 that speak for label 1 only: Spark finds the few columns that tell
+    anything, only those are fetched, and their weights are positive.
     Without any labels, a sparse model finds nothing and the other gives all texts
     a score of 0.5.
     """
@@ -142,7 +153,7 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, label: str, features: Fe
             for row, column, value in features(batch.column(2)):
                 for at in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row)) + 1):
                     if len(at):
-                        rows[row[at[0]]] = [column[at], value[at]]
+                        rows[row[at[0]]] = [column[at], [] if sparse else value[at]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
                  pa.array([r[1] for r in rows], pa.list_(pa.float32()))],
@@ -150,30 +161,39 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, label: str, features: Fe
 
     # At most ``positives + unlabelled`` ids are broadcast.
     found = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "positive", "text").mapInArrow(
-        described, "doc_id long, positive boolean, columns array<int>, values array<float>").toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("positive", "ascending")]).combine_chunks()
-    positive = found["positive"].to_numpy(zero_copy_only=False).astype(bool)
-    columns = found["columns"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    values = found["values"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    counts = found["columns"].combine_chunks().value_lengths().to_numpy()
-    bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    rows = Sparse(columns, values, bounds)
+        described, "doc_id long, positive boolean, columns array<int>, values array<float>")
     if not sparse:
+        rows, positive = _fetched(found)
         weights, _ = learn(rows, positive, prior, size, steps=600)
         return LinearModel(weights, -boundary(rows.dot(weights), positive, prior))
 
-    # Columns that positives have no more often than other texts tell nothing.
-    of_positive = np.repeat(positive, counts)
-    n_pos, n_unl = max(1, positive.sum()), max(1, (~positive).sum())
-    seen = np.bincount(columns[of_positive], minlength=size)
-    usual = (np.bincount(columns[~of_positive], minlength=size) + 0.5) / (n_unl + 1)
-    keep = ((seen >= 2) & (seen / n_pos - usual > 3 * np.sqrt(usual * (1 - usual) / n_pos)))[columns]
-    rows = Sparse(columns[keep], values[keep], np.concatenate([[0], np.cumsum(keep)])[bounds])
+    found = saved(found, "features")
+    counts = {r.positive: r["count"] for r in found.groupBy("positive").count().collect()}
+    n_pos = max(1, counts.get(True, 0))
+    kept = np.sort(telling_columns(found, n_pos, max(1, counts.get(False, 0))))
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [np.intersect1d(x.values.to_numpy(), kept) for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(columns, pa.list_(pa.int32())),
+                                              batch.column(3)], batch.schema.names)
+
+    rows, positive = _fetched(found.mapInArrow(telling, found.schema))
     weights, _ = learn(rows, positive, prior, size, steps=200, sparse=PENALTY / n_pos)
     weights = np.maximum(weights, 0)
     return LinearModel(weights, -boundary(rows.dot(weights), positive, prior))
 
 
+def _fetched(found: DataFrame) -> tuple[Sparse, np.ndarray]:
+    """The described texts of a sample, and which of them are positive; values left out are 1."""
+    table = found.toArrow().sort_by([("doc_id", "ascending"), ("positive", "ascending")])
+    lists = table["columns"].combine_chunks()
+    columns, values = lists.flatten().to_numpy(), table["values"].combine_chunks().flatten().to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
+    return Sparse(columns.astype(np.int64), values.astype(np.float64) if len(values) else np.ones(len(columns)),
+                  bounds), table["positive"].to_numpy().astype(bool)
+
+
 def score(text: Column | str, features: Features, model: LinearModel) -> Column:
     """The chance of label 1 for a text column; null counts as empty."""
     @F.arrow_udf("double")
