@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from ledgerline.llm.storage import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -35,6 +35,8 @@ HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
 #: Elements that stand within a line of text; all others part blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold one block each; blocks in the same element around them are siblings.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: What an enclosing element says about its text: above 0 for content. Names count
@@ -52,6 +54,8 @@ NAMED_BOILERPLATE, NAMED_CONTENT = -8.0, 2.0
 #: Weights of a block's own features: a constant, share of its text in links,
 #: length (in hundreds of characters, 3 at most), and whether it ends a sentence.
 CONSTANT, LINKED, LENGTH, SENTENCE = -1.0, -4.0, 1.0, 0.5
+#: What a heading adds, by its tag.
+HEADINGS = {"h1": 2.0, "h2": 0.5, "h3": 0.5}
 #: Smoothness between neighbours: for any, and more for a common parent.
 ADJACENT, SIBLINGS = 0.3, 0.7
 
@@ -62,15 +66,33 @@ class TextBlock(NamedTuple):
     place: float
     #: Share of the text that is in links.
     linked: float
-    #: Number of its parent element, in page order.
+    #: Number of the element that holds it and its siblings, in page order.
     parent: int
+    #: What the parent adds as a heading.
+    heading: float = 0.0
 
 
 def _evidence(tag: str, attributes: str) -> float:
-    named = {p.lower() for value in _NAMES.findall(attributes) for p in _PART.findall(value)} if attributes else ()
-    if named and not BOILERPLATE_NAMES.isdisjoint(named):
+    """What an element says about its text.
+
+    A whole name such as ``comments`` or ``article`` outweighs one that is part of a
+    longer name, as in ``share-on``: themes put many of those on any element.
+    """
+    known = ELEMENTS.get(tag, 0.0)
+    if not attributes or tag in ("html", "body"):
+        return known
+    names = [[p.lower() for p in _PART.findall(x)] for value in _NAMES.findall(attributes) for x in value.split()]
+    whole = {n[0] for n in names if len(n) == 1}
+    parts = {p for n in names for p in n}
+    if not BOILERPLATE_NAMES.isdisjoint(whole - {"header"}):
+        return NAMED_BOILERPLATE
+    if known > 0 or not CONTENT_NAMES.isdisjoint(whole) and not known:
+        return max(known, NAMED_CONTENT)
+    if not BOILERPLATE_NAMES.isdisjoint(parts - {"header"}):
         return NAMED_BOILERPLATE
-    return ELEMENTS.get(tag) or (NAMED_CONTENT if named and not CONTENT_NAMES.isdisjoint(named) else 0.0)
+    if "header" in parts:
+        return ELEMENTS["header"]
+    return known or (0.0 if CONTENT_NAMES.isdisjoint(parts) else NAMED_CONTENT)
 
 
 def text_blocks_of(page: str) -> list[TextBlock]:
@@ -84,11 +106,14 @@ def text_blocks_of(page: str) -> list[TextBlock]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(TextBlock(text, stack[-1][1], min(1.0, linked / len(text)), stack[-1][2]))
+            tag, place, number = stack[-1]
+            blocks.append(TextBlock(text, place, min(1.0, linked / len(text)),
+                                    stack[-2][2] if tag in PARAGRAPHS else number, HEADINGS.get(tag, 0.0)))
         parts.clear()
         linked = 0
 
-    at = 0
+    at, form_end = 0, 0
+    still_open: Counter[str] = Counter()
     unclosed = set()  # hidden elements without an end tag in the rest of the page
     while token := _TOKEN.search(page, at):
         text = page[at:token.start()]
@@ -117,18 +142,26 @@ def text_blocks_of(page: str) -> list[TextBlock]:
         if tag in VOID or tag == "head":  # the head's end tag may be left out; all it holds is hidden or void
             continue
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while still_open[tag]:
+                last = stack.pop()[0]
+                still_open[last] -= 1
+                if last == tag:
                     break
         else:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
-                stack.pop()  # its end tag was left out
+                still_open[stack.pop()[0]] -= 1  # its end tag was left out
             opened += 1
+            still_open[tag] += 1
             own = _evidence(tag, token[3])
+            if tag == "form":
+                if form_end <= at:
+                    form_end = page.find("</form", at) if form_end >= 0 else -1
+                if (form_end if form_end > 0 else len(page)) - at > len(page) / 2:
+                    own = 0.0  # some frameworks wrap the whole page
             inner = stack[-1][1]
             # Within boilerplate, only an article or main part is content again.
-            stack.append((tag, own if own < 0 and not (tag == "header" and inner > 0 and own == ELEMENTS["header"])
+            # A header within an article is the article's own.
+            stack.append((tag, own if own < 0 and not (inner > 0 and own == ELEMENTS["header"])
                           or own > 0 and (inner >= 0 or tag in ("article", "main")) else inner, opened))
     parts.append(page[at:])
     close_block()
@@ -137,7 +170,7 @@ def text_blocks_of(page: str) -> list[TextBlock]:
 
 def content_evidence(block: TextBlock) -> float:
     """Cost of calling the block boilerplate, less that of calling it content."""
-    return CONSTANT + block.place + LINKED * block.linked + LENGTH * min(3.0, len(block.text) / 100) \
+    return CONSTANT + block.place + block.heading + LINKED * block.linked + LENGTH * min(3.0, len(block.text) / 100) \
         + SENTENCE * (block.text[-1] in ".!?:;\"'»”")
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -178,6 +179,41 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+FIRST = ("The council met on Tuesday to discuss the new bridge over the river, which has been planned for more than "
+         "ten years and was delayed twice.")
+SECOND = "Work is expected to start in spring. Two lanes will stay open, according to the plan shown to residents."
+STORY = f"<h1>New bridge approved</h1><p>{FIRST}</p><p>{SECOND}</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar">{nav}<div id="content">{story}</div>{foot}',
+    '<body><form id="aspnetForm">{nav}<div>{story}</div>{foot}</form>',
+    '<body>{nav}<article class="post tag-social">{story}</article>{foot}',
+    '<body>{nav}<div class="article share-on">{story}</div>{foot}',
+    '<body>{nav}<article><header class="entry-header">{story}</header></article>{foot}',
+    "<body>{story}",
+    '<body>{nav}<main>{story}</main><div class="comments"><p>{first}</p><p>{first}</p></div>{foot}',
+])
+def test_article_of_common_layouts(page):
+    """Layouts made up after those of common site builders."""
+    html = page.format(nav='<nav><a href="/">Home</a> <a href="/n">News</a></nav>', story=STORY, first=FIRST,
+                       foot="<footer>Imprint and contact</footer>")
+    assert html_text.main_text(html) == f"New bridge approved\n{FIRST}\n{SECOND}"
+
+
+def test_short_paragraphs_stay_with_their_siblings():
+    page = f"<body><div><p>It is decided.</p><p>{FIRST}</p><p>{SECOND}</p><p>More follows.</p></div>"
+    assert html_text.main_text(page) == f"It is decided.\n{FIRST}\n{SECOND}\nMore follows."
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div>", "</p>", "<form>", "<svg>", '<a "'])
+def test_broken_pages_take_time_in_proportion(broken):
+    """Deliberately broken markup of about 1 MB."""
+    began = time.process_time()
+    html_text.main_text("<div>" * 10_000 + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - began < 20
+
+
 @pytest.mark.parametrize("before", [
     "<head><title>T</title><meta charset=utf-8><body>", "<head id=header><title>T</title>", "<body><svg width='1'/>",
     "<body><svg/><svg><text>no</text></svg>", "<body><script src='a.js'/>", "<body><svg><path d='M0 0'>",
