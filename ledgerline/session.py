@@ -76,7 +76,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 #: Version of the layout of stored job state; a change that makes old state
 #: unreadable bumps it, so new runs start from fresh folders.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:

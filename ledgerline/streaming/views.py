@@ -105,10 +105,21 @@ class BatchChanges:
                 rows.write.mode("append").parquet(f"{self.store}/base/{table}")
 
 
+def _write_version(merged: DataFrame, store: str, batch_id: int) -> None:
+    """Write a result version, then an empty file that says it is complete.
+
+    Spark's own ``_SUCCESS`` files can be switched off, so they are not relied on.
+    """
+    merged.write.mode("overwrite").parquet(f"{store}/result/v={batch_id}")
+    spark = merged.sparkSession
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/complete/{batch_id}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
 def _version(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
-    """A result version, if its write was completed: Spark adds ``_SUCCESS`` last."""
-    path = f"{store}/result/v={batch_id}"
-    return spark.read.parquet(path) if _exists(spark, f"{path}/_SUCCESS") else None
+    """A result version, if its write was completed."""
+    complete = _exists(spark, f"{store}/complete/{batch_id}")
+    return spark.read.parquet(f"{store}/result/v={batch_id}") if complete else None
 
 
 def result_before(spark: SparkSession, store: str,
@@ -162,7 +173,7 @@ def apply_deltas(changes: BatchChanges, batch_id: int, group: list[str], sums: D
             measures += [c for c in part.columns if c not in group and c not in measures]
         delta = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         merged = delta.groupBy(*group).agg(*[F.sum(c).alias(c) for c in measures])
-        merged.write.mode("overwrite").parquet(f"{store}/result/v={batch_id}")
+        _write_version(merged, store, batch_id)
     for name, fresh in fresh_sets.items():
         fresh.write.mode("append").parquet(f"{store}/seen/{name}")
     changes.commit()

@@ -153,3 +153,15 @@ def test_half_written_result_is_not_taken_as_complete(spark, data_dir, scratch):
     assert last == 0
     assert as_bag(result.select("year_month", "orders").collect()) == as_bag(
         whole.select("year_month", "orders").collect())
+
+
+def test_totals_survive_without_success_files(spark, arriving):
+    _, folder = arriving
+    conf, name = spark._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(name, "false")
+    try:
+        category = views.stream_category_revenue(spark, folder, max_files_per_trigger=1).collect()
+    finally:
+        conf.unset(name)
+    whole = revenue.revenue_by_category(batch_tables(spark, folder)).drop("revenue_share_pct")
+    assert category and as_bag(category) == as_bag(whole.collect())
