@@ -15,12 +15,12 @@ import inspect
 import sys
 
 from ledgerline.model import SalesFilter
-from ledgerline.plans import (approx, conform, dashboard, jobs, operations, products, quality,
-                              retention, revenue, rfm)
+from ledgerline.plans import (approx, baskets, conform, dashboard, forecasts, jobs, operations, products,
+                              quality, retention, revenue, rfm)
 from ledgerline.sources import shop_files
 from ledgerline.streaming import ingest, views
 
-MODULES = (revenue, products, retention, rfm, dashboard, operations, quality, approx, conform,
+MODULES = (revenue, products, baskets, retention, rfm, forecasts, dashboard, operations, quality, approx, conform,
            jobs, shop_files, ingest, views)
 
 

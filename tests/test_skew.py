@@ -30,6 +30,19 @@ REPORTS = ["revenue_by_region", "top_products_by_revenue", "region_category_reve
            "cohort_activity", "sales_lines", "orphan_rows"]
 
 
+SQL = Path(ledgerline.__file__).parent / "plans" / "sql"
+
+
+def expected_sql(report: str) -> str:
+    """The report's SQL file; headline figures are summed from the line set."""
+    if report != "kpi_summary":
+        return (SQL / f"{report}.sql").read_text()
+    lines = (SQL / "sales_lines.sql").read_text().strip().rstrip(";")
+    return f"""SELECT CAST(sum(cents) / 100 AS DOUBLE), count(DISTINCT order_id),
+        round(sum(cents) / 100 / count(DISTINCT order_id), 2), count(DISTINCT customer_id)
+        FROM (SELECT *, CAST(round(line_revenue * 100) AS HUGEINT) AS cents FROM ({lines}))"""
+
+
 @pytest.fixture(scope="module")
 def skewed(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("skewed")
@@ -61,8 +74,7 @@ def test_reports_exact_under_skew(spark, skewed, report):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-    sql = (Path(ledgerline.__file__).parent / "plans" / "sql" / f"{report}.sql").read_text()
-    assert as_bag(got) == as_bag(duck(skewed).execute(sql).fetchall())
+    assert as_bag(got) == as_bag(duck(skewed).execute(expected_sql(report)).fetchall())
 
 
 def test_hot_customer_join_is_split(spark, skewed):
