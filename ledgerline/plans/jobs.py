@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import RFM_AS_OF, SalesFilter, ShopTables
-from ledgerline.plans import dashboard, products, retention, revenue, rfm
-from ledgerline.session import work_folder
+from ledgerline.plans import dashboard, products, retention, revenue, rfm, synthetic
+from ledgerline.session import checkpoint_root, work_folder
+from ledgerline.sources import shop_files
 
 
 def _write_all(spark: SparkSession, results: dict[str, DataFrame], dest: str,
@@ -37,24 +38,52 @@ def _write_all(spark: SparkSession, results: dict[str, DataFrame], dest: str,
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def report_book(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> dict[str, DataFrame]:
-    """The core reports and follow-on analyses. RFM segments are scored once
-    and the segment summaries are derived from that scored population."""
-    segments = rfm.rfm_segments(t, as_of).checkpoint(eager=True)
+def core_reports(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> dict[str, DataFrame]:
+    """The eight reports that every shop starts with."""
     return {
         "monthly_revenue_trend": revenue.monthly_revenue_trend(t),
-        "revenue_summary": revenue.revenue_summary(t),
-        "monthly_trend_flags": revenue.monthly_trend_flags(t),
         "top_products_by_revenue": products.top_products_by_revenue(t),
         "top_products_by_margin": products.top_products_by_margin(t),
         "revenue_by_region": revenue.revenue_by_region(t),
         "revenue_by_category": revenue.revenue_by_category(t),
+        "rfm_segments": rfm.rfm_segments(t, as_of),
+        "cohort_retention": retention.cohort_retention(t),
+        "repeat_purchase_rate": retention.repeat_purchase_rate(t),
+    }
+
+
+def quick_start(spark: SparkSession, dest: str, n_customers: int = 1000, n_products: int = 120,
+                n_orders: int = 5000, seed: int = 42) -> DataFrame:
+    """Try the library without data of your own: generate a shop, load it, report on it.
+
+    Writes the generated tables as CSV to ``<dest>/csv``, loads them into
+    ``<dest>/tables`` and writes the core reports to ``<dest>/reports/<report>``.
+    Returns ``revenue_by_region`` as written.
+    """
+    checkpoint_root(spark)
+    synthetic.generate_shop_dataset(spark, f"{dest}/csv", n_customers, n_products, n_orders, seed)
+    shop_files.load_csv_tables(spark, f"{dest}/csv", f"{dest}/tables")
+    _write_all(spark, core_reports(ShopTables.read(spark, f"{dest}/tables")), f"{dest}/reports", "report")
+    return spark.read.parquet(f"{dest}/reports/revenue_by_region")
+
+
+def report_book(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> dict[str, DataFrame]:
+    """The core reports and follow-on analyses. Monthly revenue, RFM segments and
+    retention are computed once, and what follows from them is derived."""
+    monthly = revenue.monthly_revenue_frame(t).checkpoint(eager=True)
+    core = core_reports(t, as_of)
+    segments = core["rfm_segments"].checkpoint(eager=True)
+    cohorts = core["cohort_retention"].checkpoint(eager=True)
+    trend = revenue.trend_of(monthly)
+    return core | {
+        "monthly_revenue_trend": trend,
+        "revenue_summary": revenue.summary_of(monthly),
+        "monthly_trend_flags": revenue.trend_flags_of(trend),
         "rfm_segments": segments,
         "rfm_segment_summary": rfm.segment_summary_of(segments),
         "rfm_segment_counts": rfm.segment_counts_of(segments),
-        "cohort_retention": retention.cohort_retention(t),
-        "cohort_retention_matrix": retention.cohort_retention_matrix(t),
-        "repeat_purchase_rate": retention.repeat_purchase_rate(t),
+        "cohort_retention": cohorts,
+        "cohort_retention_matrix": retention.retention_matrix_of(cohorts),
         "order_frequency_distribution": retention.order_frequency_distribution(t),
         "buyer_type_split": retention.buyer_type_split(t),
     }

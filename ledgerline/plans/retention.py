@@ -56,6 +56,33 @@ def cohort_retention(t: ShopTables, max_period: int = 11) -> DataFrame:
                        round_ratio("active_customers", "cohort_size", 1).alias("retention_pct"))
 
 
+@shop_query
+def cohort_revenue_curve(t: ShopTables, max_period: int = 11) -> DataFrame:
+    """Revenue of each signup cohort up to each period, in total and per period-0 buyer.
+
+    Rows and cohort sizes are those of ``cohort_retention``. The revenue is that
+    of all customers of the cohort, from the signup month on.
+    """
+    orders = completed_orders(t, "customer_id", "order_date", dated=True, with_customer=True)
+    lines = join_lines(orders, t, "quantity", "unit_price", "discount", how="left")
+    months = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("order_m")).agg(
+        F.sum(line_revenue()).alias("rev"))
+    signups = customers_once(t, "signup_date").where(F.col("signup_date").isNotNull())
+    periods = months.join(signups, "customer_id").groupBy(
+        year_month("signup_date").alias("cohort_month"),
+        months_between_calendar("order_m", "signup_date").alias("period_number")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("rev").alias("rev"))
+    cohort = Window.partitionBy("cohort_month")
+    so_far = cohort.orderBy("period_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = periods.where(F.col("period_number").between(0, max_period)).select(
+        "cohort_month", "period_number",
+        F.max(F.when(F.col("period_number") == 0, F.col("buyers"))).over(cohort).alias("cohort_size"),
+        F.coalesce(F.sum("rev").over(so_far), F.lit(0)).alias("total"))
+    return curve.where(F.col("cohort_size").isNotNull()).select(
+        "cohort_month", "period_number", "cohort_size", money("total").alias("cumulative_revenue"),
+        round_ratio("total", "cohort_size", 2, factor=1).alias("revenue_per_buyer"))
+
+
 def retention_matrix_of(retention: DataFrame, max_period: int = 11) -> DataFrame:
     """Pivot cohort retention rows to one row per cohort and one column per
     period p0 .. p<max_period>; the pivot values are given, so all columns are

@@ -50,6 +50,19 @@ def monthly_revenue_frame(t: ShopTables) -> DataFrame:
     return lines.groupBy("year_month").agg(F.sum("rev").alias("rev"))
 
 
+def trend_of(monthly: DataFrame) -> DataFrame:
+    """The trend of a frame with year_month and exact ``rev`` per month."""
+    by_month = Window.orderBy("year_month")
+    cur = monthly.withColumn("cur", F.round("rev", 2))
+    with_prev = cur.withColumn("prev", F.lag("cur").over(by_month))
+    return with_prev.select(
+        "year_month",
+        F.col("cur").cast("double").alias("monthly_revenue"),
+        F.col("prev").cast("double").alias("prev_month_revenue"),
+        round_ratio(F.col("cur") - F.col("prev"), F.col("prev"), 2).alias("mom_growth_pct"),
+    )
+
+
 @shop_query
 def monthly_revenue_trend(t: ShopTables) -> DataFrame:
     """Completed-order revenue per calendar month, the previous month's revenue
@@ -61,15 +74,7 @@ def monthly_revenue_trend(t: ShopTables) -> DataFrame:
     month's revenue is zero. The window runs over one row per month, a set
     bounded by the calendar rather than by the data volume.
     """
-    monthly = monthly_revenue_frame(t).withColumn("cur", F.round("rev", 2))
-    by_month = Window.orderBy("year_month")
-    with_prev = monthly.withColumn("prev", F.lag("cur").over(by_month))
-    return with_prev.select(
-        "year_month",
-        F.col("cur").cast("double").alias("monthly_revenue"),
-        F.col("prev").cast("double").alias("prev_month_revenue"),
-        round_ratio(F.col("cur") - F.col("prev"), F.col("prev"), 2).alias("mom_growth_pct"),
-    )
+    return trend_of(monthly_revenue_frame(t))
 
 
 def summary_of(monthly: DataFrame) -> DataFrame:
@@ -216,6 +221,24 @@ def monthly_region_revenue(t: ShopTables) -> DataFrame:
                         "orders", "customers")
 
 
+@shop_query
+def monthly_region_category_sales(t: ShopTables) -> DataFrame:
+    """Completed orders, units and revenue per month, customer region and product category.
+
+    An order counts once in each category it touches. Orders without a known
+    customer or region count as region 'Unknown', products without a category as
+    category 'Unknown'.
+    """
+    per_order = _category_per_order(t, "customer_id", dated=True)
+    per_customer = per_order.groupBy("customer_id", year_month("order_date").alias("year_month"), "category").agg(
+        F.sum("rev").alias("rev"), F.sum("units").alias("units"), F.count(F.lit(1)).alias("n_orders"))
+    joined = per_customer.join(customers_once(t, "region"), "customer_id", "left")
+    cells = joined.groupBy("year_month", F.coalesce("region", F.lit("Unknown")).alias("region"),
+                           F.coalesce("category", F.lit("Unknown")).alias("category")).agg(
+        F.sum("n_orders").alias("orders"), F.sum("units").alias("units"), F.sum("rev").alias("rev"))
+    return cells.select("year_month", "region", "category", "orders", "units", money("rev").alias("revenue"))
+
+
 @shop_query
 def revenue_by_customer_segment(t: ShopTables) -> DataFrame:
     """Buying customers, orders, revenue and average order value per customer

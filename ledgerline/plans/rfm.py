@@ -27,8 +27,14 @@ def metrics_from_lines(lines: DataFrame, as_of: dt.date) -> DataFrame:
     order_date and rev. Lines roll up to orders inside the order_id
     partitioning and then to customers with a partial aggregate.
     """
-    per_order = lines.groupBy("order_id", "customer_id", "order_date").agg(
-        F.sum("rev").alias("rev"))
+    return _metrics_from_orders(_orders_from_lines(lines), as_of)
+
+
+def _orders_from_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id", "customer_id", "order_date").agg(F.sum("rev").alias("rev"))
+
+
+def _metrics_from_orders(per_order: DataFrame, as_of: dt.date) -> DataFrame:
     per_customer = per_order.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
@@ -151,6 +157,30 @@ def rfm_segment_by_region(t: ShopTables, as_of: dt.date = RFM_AS_OF) -> DataFram
     return seg.groupBy("region", "rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
+@shop_query
+def rfm_segment_migration(t: ShopTables, earlier: dt.date = dt.date(2025, 7, 1),
+                          as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Customers per pair of RFM segments, as of ``earlier`` and as of ``as_of``.
+
+    Each date scores anew and sees only orders before it. ``from_segment`` is
+    'New' for customers without an order by then; ``share_pct`` is the pair's
+    share of all customers that come from its segment.
+    """
+    orders = stored(_orders_from_lines(_rfm_lines(t).where(F.col("order_date") < F.lit(as_of))), "rfm_orders")
+
+    def segments(day: dt.date, name: str) -> DataFrame:
+        metrics = _metrics_from_orders(orders.where(F.col("order_date") < F.lit(day)), day)
+        scored = segment(score(metrics.join(customers_once(t), "customer_id")))
+        return scored.select("customer_id", F.col("rfm_segment").alias(name))
+
+    moves = segments(as_of, "to_segment").join(segments(earlier, "from_segment"), "customer_id", "left")
+    pairs = moves.groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"))
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return pairs.select("from_segment", "to_segment", "customers",
+                        round_ratio(F.col("customers"), total, 1).alias("share_pct"))
+
+
 def segment_distribution(metrics: DataFrame) -> DataFrame:
     """Segment sizes and shares of a population of RFM metrics."""
     seg = segment(score(metrics))

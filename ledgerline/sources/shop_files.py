@@ -154,6 +154,22 @@ class DuplicateKeyError(ValueError):
     """A table still repeats a key after exact repeats were dropped."""
 
 
+def check_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise ``DuplicateKeyError`` when rows of a table, exact repeats dropped, share a key."""
+    for name, df in tables.items():
+        key = KEYS[name]
+        repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            shown = ", ".join(repr(r[key]) for r in repeated)
+            raise DuplicateKeyError(f"{name}.{key} repeats after dropping exact repeats: {shown}")
+
+
+def write_laid_out(tables: dict[str, DataFrame], dest: str) -> None:
+    """Replace ``<dest>/<table>.parquet`` by the distinct rows of each table, laid out for pruning."""
+    for name, df in tables.items():
+        distinct_laid_out(df, name).write.mode("overwrite").parquet(table_path(dest, name))
+
+
 def write_analytics_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Replace ``<dest>/<table>.parquet`` for each of the four tables, exact repeats kept once.
 
@@ -163,14 +179,8 @@ def write_analytics_tables(spark: SparkSession, tables: dict[str, DataFrame], de
     of shop tables. Returns table_name and n_rows written.
     """
     tables = {name: conform_table(tables[name], name) for name in TABLE_NAMES}
-    for name, df in tables.items():
-        key = KEYS[name]
-        repeated = df.distinct().groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
-        if repeated:
-            shown = ", ".join(repr(r[key]) for r in repeated)
-            raise DuplicateKeyError(f"{name}.{key} repeats after dropping exact repeats: {shown}")
-    for name, df in tables.items():
-        distinct_laid_out(df, name).write.mode("overwrite").parquet(table_path(dest, name))
+    check_keys({name: df.distinct() for name, df in tables.items()})
+    write_laid_out(tables, dest)
     return _counts({name: spark.read.parquet(table_path(dest, name)) for name in TABLE_NAMES})
 
 

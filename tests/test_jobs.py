@@ -32,3 +32,12 @@ def test_dashboard_refresh_writes_every_panel(spark, data_dir, scratch):
                           "filtered_rfm_distribution"}
     kpi = spark.read.parquet(index["kpi_summary"]["path"])
     assert as_bag(kpi.collect()) == as_bag(dashboard.kpi_summary(spark, folder, f=f).collect())
+
+
+def test_quick_start_reports_on_what_it_loaded(spark, scratch):
+    first = as_bag(jobs.quick_start(spark, f"{scratch}/a", 60, 20, 300).collect())
+    assert first == as_bag(revenue.revenue_by_region(spark, f"{scratch}/a/tables").collect())
+    assert first == as_bag(jobs.quick_start(spark, f"{scratch}/b", 60, 20, 300).collect())
+    assert {r[0] for r in first} <= {"West", "East", "South", "Midwest"}
+    for name in jobs.core_reports(ShopTables.read(spark, f"{scratch}/a/tables")):
+        assert spark.read.parquet(f"{scratch}/a/reports/{name}").count() > 0
