@@ -2,7 +2,8 @@
 
 A text is described by how its bytes are spread over classes (small letters,
 capitals, digits, letters outside ASCII, and each punctuation mark by itself)
-and by how often a word repeats the one before it.
+and by how many of its words stand among the few words before them too. So a text
+of a few words over and over is known whatever the words and its punctuation.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.storage import read_table
 from ledgerline.llm.unlabelled_learning import LinearModel, fold, judged, score, train_on_sample
-from ledgerline.llm.words import text_blocks
+from ledgerline.llm.words import NO_LETTER, text_blocks
 
 #: Class of each byte: small letters and white space share class 0.
 _CLASS = np.zeros(256, np.int64)
@@ -23,6 +24,8 @@ _CLASS[65:91], _CLASS[48:58], _CLASS[128:] = 1, 2, 3
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _CLASS[_MARKS] = 4 + np.arange(len(_MARKS))
 REPEATED = 4 + len(_MARKS)
+#: How many words back a repeated word is looked for.
+REACH = 8
 COLUMNS = REPEATED + 1
 #: Most good texts, and most unlabelled texts, that the model learns from.
 GOOD_SAMPLE, UNLABELLED_SAMPLE = 8_000, 16_000
@@ -30,15 +33,17 @@ GOOD_SAMPLE, UNLABELLED_SAMPLE = 8_000, 16_000
 
 def shape_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Square root of each class's share of a text's bytes, and of its repeated words."""
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, NO_LETTER):
         size = np.diff(block.offsets)
         row = np.repeat(np.arange(block.texts()), size)
         counts = np.bincount(row * COLUMNS + _CLASS[block.data], minlength=block.texts() * COLUMNS) \
             .reshape(-1, COLUMNS) / np.maximum(size, 1)[:, None]
         counts[:, 0] = 0
         word = block.text_of_word()
-        same = (block.hashes[1:] == block.hashes[:-1]) & (word[1:] == word[:-1])
-        counts[:, REPEATED] = np.bincount(word[1:][same], minlength=block.texts()) \
+        same = np.zeros(len(word), bool)
+        for back in range(1, REACH + 1):
+            same[back:] |= (block.hashes[back:] == block.hashes[:-back]) & (word[back:] == word[:-back])
+        counts[:, REPEATED] = np.bincount(word[same], minlength=block.texts()) \
             / np.maximum(np.diff(block.bounds), 1)
         rows, columns = np.nonzero(counts)
         yield rows + block.first, columns, np.sqrt(counts[rows, columns])

@@ -263,6 +263,22 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.without_toxic(docs, marked.limit(0)).count() == docs.count()
 
 
+def test_quality_rejects_few_words_over_and_over(spark):
+    """Made-up texts: junk repeats single words, spam with clean punctuation repeats a phrase."""
+    rows, labels = [], []
+    for i in range(600):
+        text = prose(i, 80)
+        if i % 5 == 0:
+            text = " ".join([text.split()[0]] * 80)
+        rows.append((i, f"{text[:100].capitalize()}, {text[100:]}."))
+        labels.append((i, int(i % 5 != 0)))
+    spam = [(1000 + i, "Buy cheap pills, " + "buy cheap pills " * (10 + i) + "now.") for i in range(50)]
+    docs = documents(spark, rows + spam + [(2000, "one"), (2001, "")])
+    left = {r.doc_id for r in text_quality.only_good(
+        docs, spark.createDataFrame(labels[:300], "doc_id long, quality int")).collect()}
+    assert left == {i for i, good in labels if good} | {2000, 2001}
+
+
 def test_language_model_counts(spark):
     rows = odd_texts()
     got = language_model.score_texts(documents(spark, rows).select("doc_id", "text")).collect()
