@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import pyarrow as pa
 import xxhash
@@ -27,6 +27,8 @@ from ledgerline.llm.storage import saved
 PARTS = 4
 #: Different words that a task counts before it passes the counts on.
 COUNTED = 400_000
+#: Words that it passes on at a time.
+PASSED = 20_000
 
 #: Latin-1 letters by byte, A-Z as a-z; everything else is a blank.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
@@ -47,17 +49,19 @@ def word_counts(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
-        def made() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"word": pa.array([w.decode("latin-1") for w in counts], pa.string()),
-                                               "n": pa.array(list(counts.values()), pa.int64())})
+        def made() -> Iterator[pa.RecordBatch]:
+            rest = iter(counts.items())
+            while some := list(islice(rest, PASSED)):
+                yield pa.RecordBatch.from_pydict({"word": pa.array([w.decode("latin-1") for w, _ in some], pa.string()),
+                                                  "n": pa.array([n for _, n in some], pa.int64())})
 
         for batch in batches:
             for text in batch.column(0):
                 counts.update(w for w in letter_runs(text.as_py() or "") if len(w) >= shortest)
                 if len(counts) > COUNTED:
-                    yield made()
+                    yield from made()
                     counts.clear()
-        yield made()
+        yield from made()
 
     return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).where(F.col("n") >= least)
