@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.model import KEYS, SCHEMAS, TABLE_NAMES, read_declared, require_columns
-from ledgerline.session import work_folder
+from ledgerline.session import stored, work_folder
 
 #: CSV dialect: header line, comma separators, double quotes around fields that
 #: need them with doubled quotes inside, ISO dates, ISO-8601 UTC timestamps,
@@ -62,6 +62,12 @@ def distinct_laid_out(df: DataFrame, name: str) -> DataFrame:
     return df.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)
 
 
+def distinct_rows(df: DataFrame, name: str) -> DataFrame:
+    """Exact repeats dropped. Rows are shuffled by key first, so no task gathers
+    the distinct rows of a whole input file."""
+    return df.repartition(KEYS[name]).distinct()
+
+
 def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
@@ -165,9 +171,10 @@ def check_keys(tables: dict[str, DataFrame]) -> None:
 
 
 def write_laid_out(tables: dict[str, DataFrame], dest: str) -> None:
-    """Replace ``<dest>/<table>.parquet`` by the distinct rows of each table, laid out for pruning."""
+    """Replace ``<dest>/<table>.parquet`` by each table, whose rows are distinct, laid out for pruning."""
     for name, df in tables.items():
-        distinct_laid_out(df, name).write.mode("overwrite").parquet(table_path(dest, name))
+        keys = LAYOUT[name]
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(table_path(dest, name))
 
 
 def write_analytics_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
@@ -178,8 +185,9 @@ def write_analytics_tables(spark: SparkSession, tables: dict[str, DataFrame], de
     raised and ``dest`` stays as it was. Reports open ``dest`` like any folder
     of shop tables. Returns table_name and n_rows written.
     """
-    tables = {name: conform_table(tables[name], name) for name in TABLE_NAMES}
-    check_keys({name: df.distinct() for name, df in tables.items()})
+    # The source is read once; the checks and the layout then start from its distinct rows.
+    tables = {name: stored(distinct_rows(conform_table(tables[name], name), name), name) for name in TABLE_NAMES}
+    check_keys(tables)
     write_laid_out(tables, dest)
     return _counts({name: spark.read.parquet(table_path(dest, name)) for name in TABLE_NAMES})
 

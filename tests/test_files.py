@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.model import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, SCHEMAS, TABLE_NAMES
+from ledgerline.model import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, SCHEMAS, TABLE_NAMES, read_declared
 from ledgerline.plans import conform, revenue, synthetic
 from ledgerline.session import checkpoint_root
 from ledgerline.sources import shop_files
@@ -161,3 +161,18 @@ def test_conform_table_casts_by_name(spark):
     assert out.schema == ORDER_ITEMS_SCHEMA or [f.dataType for f in out.schema] == [
         f.dataType for f in ORDER_ITEMS_SCHEMA]
     assert out.first()["quantity"] == 3
+
+
+def test_load_reads_its_source_once(spark, data_dir, scratch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    source = {name: read_declared(spark, str(data_dir / "sf0.001"), name) for name in TABLE_NAMES}
+    stored_rows = sum(df.count() for df in source.values())
+    shop_files.write_analytics_tables(
+        spark, {name: df.mapInArrow(counted, df.schema) for name, df in source.items()}, scratch)
+    assert rows.value == stored_rows

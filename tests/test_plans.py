@@ -9,6 +9,7 @@ import pytest
 
 from ledgerline.model import ShopTables
 from ledgerline.plans import dashboard, products, retention, revenue, rfm
+from ledgerline.sources.shop_files import distinct_rows
 
 
 def plan_of(df, mode: str = "simple") -> str:
@@ -60,3 +61,9 @@ def test_line_table_is_shuffled_at_most_once(spark, data_dir):
 def test_rfm_scores_neither_sort_nor_gather_customers(spark, tables):
     plan = plan_of(rfm.score(rfm.metrics_from_lines(rfm._rfm_lines(tables), rfm.RFM_AS_OF)))
     assert "Exchange" not in plan and "Sort" not in plan and "Window" not in plan
+
+
+def test_repeats_are_dropped_only_after_the_shuffle(tables):
+    plan = plan_of(distinct_rows(tables.items, "order_items"))
+    assert "HashAggregate" in plan
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
