@@ -10,7 +10,7 @@ from ledgerline.plans.conform import conformed, line_reason
 from ledgerline.plans.revenue import monthly_region_category_sales
 from ledgerline.session import stored, work_folder
 from ledgerline.sources.published import publish
-from ledgerline.sources.shop_files import check_keys, read_csv_table, table_path, write_laid_out
+from ledgerline.sources.shop_files import check_keys, distinct_rows, read_csv_table, table_path, write_laid_out
 
 
 def refresh_sales_mart(spark: SparkSession, csv_folder: str, dest: str | None = None,
@@ -29,7 +29,7 @@ def refresh_sales_mart(spark: SparkSession, csv_folder: str, dest: str | None =
     dest = dest or work_folder(spark, "sales_mart", csv_folder)
     raw = ShopTables.of(*[read_csv_table(spark, csv_folder, name, line_breaks) for name in TABLE_NAMES])
     # CSV is parsed once; the checks and the layout then read columns.
-    tables = {name: stored(df.distinct(), name) for name, df in (raw.by_name() | conformed(raw)).items()}
+    tables = {name: stored(distinct_rows(df, name), name) for name, df in (raw.by_name() | conformed(raw)).items()}
     check_keys(tables)
     lines = stored(line_reason(ShopTables.of(*[tables[name] for name in TABLE_NAMES])), "tagged_lines")
     tables["order_items"] = lines.where(F.col("reason").isNull()).drop("reason")
