@@ -105,6 +105,8 @@ class ShopTables:
         self._spark = spark
         self._folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        #: Completed orders joined to their lines, if kept for several reports.
+        self.kept_lines: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "ShopTables":

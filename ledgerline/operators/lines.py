@@ -13,11 +13,14 @@ exchange; every later roll-up to order grain is free as well.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import completed
 from ledgerline.model import ShopTables
+from ledgerline.session import checkpoint_root
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -70,6 +73,35 @@ def join_lines(orders: DataFrame, t: ShopTables, *item_columns: str,
     return orders.hint("merge").join(items, "order_id", how).distinct()
 
 
+def completed_lines(t: ShopTables, order_columns: Sequence[str], item_columns: Sequence[str],
+                    dated: bool = False, with_customer: bool = False) -> DataFrame:
+    """Completed orders joined to their distinct lines, one row per line.
+
+    See `completed_orders` for ``dated`` and ``with_customer``. Tables
+    from `with_lines_joined` give the rows joined there.
+    """
+    if t.kept_lines is None:
+        return join_lines(completed_orders(t, *order_columns, dated=dated, with_customer=with_customer),
+                          t, *item_columns)
+    lines = t.kept_lines
+    if dated:
+        lines = lines.where(F.col("order_date").isNotNull())
+    if with_customer:
+        lines = lines.where(F.col("customer_id").isNotNull())
+    return lines.select("order_id", *order_columns, *item_columns)
+
+
+def with_lines_joined(t: ShopTables) -> ShopTables:
+    """The tables, for several reports: completed orders and lines are joined once
+    and kept as a checkpoint."""
+    checkpoint_root(t.spark)
+    kept = ShopTables.of(t.customers, t.products, t.orders, t.items)
+    lines = join_lines(completed_orders(t, "customer_id", "order_date"), t,
+                       "product_id", "quantity", "unit_price", "discount")
+    kept.kept_lines = lines.drop("order_item_id").checkpoint(eager=True)
+    return kept
+
+
 def customers_once(t: ShopTables, *columns: str) -> DataFrame:
     """Customers with exact repeats dropped, projected to ``columns``.
 

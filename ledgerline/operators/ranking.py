@@ -30,11 +30,22 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
     ``order_by`` must be a total order (end it with a unique key). With
     ``total_col`` the row count is added as well.
     """
+    return numbered(in_order(df, order_by).checkpoint(eager=True), rank_col, total_col)
+
+
+def in_order(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """The rows in the order ``order_by``, within partitions and from one to the next."""
     checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(*order_by)
-               .sortWithinPartitions(*order_by)
-               .checkpoint(eager=True))
-    indexed = (ordered
+    return df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+
+
+def numbered(df: DataFrame, number_col: str, total_col: str | None = None) -> DataFrame:
+    """Add ``number_col`` = 1-based position of each row in the order in which ``df`` holds them.
+
+    ``df`` is a checkpoint, or follows from one row by row, so that each pass
+    meets the same rows in the same places.
+    """
+    indexed = (df
                .withColumn("_row_id", F.monotonically_increasing_id())
                .withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
                .withColumn("_local", F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
@@ -45,7 +56,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"))
     ranked = indexed.join(F.broadcast(offsets), "_part")
-    ranked = ranked.withColumn(rank_col, F.col("_offset") + F.col("_local") + 1)
+    ranked = ranked.withColumn(number_col, F.col("_offset") + F.col("_local") + 1)
     if total_col:
         ranked = ranked.withColumn(total_col, F.col("_total"))
     return ranked.drop("_row_id", "_part", "_local", "_offset", "_total")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import RFM_AS_OF, SalesFilter, ShopTables
+from ledgerline.operators.lines import with_lines_joined
 from ledgerline.plans import dashboard, products, retention, revenue, rfm, synthetic
 from ledgerline.session import checkpoint_root, work_folder
 from ledgerline.sources import shop_files
@@ -63,7 +64,8 @@ def quick_start(spark: SparkSession, dest: str, n_customers: int = 1000, n_produ
     checkpoint_root(spark)
     synthetic.generate_shop_dataset(spark, f"{dest}/csv", n_customers, n_products, n_orders, seed)
     shop_files.load_csv_tables(spark, f"{dest}/csv", f"{dest}/tables")
-    _write_all(spark, core_reports(ShopTables.read(spark, f"{dest}/tables")), f"{dest}/reports", "report")
+    tables = with_lines_joined(ShopTables.read(spark, f"{dest}/tables"))
+    _write_all(spark, core_reports(tables), f"{dest}/reports", "report")
     return spark.read.parquet(f"{dest}/reports/revenue_by_region")
 
 
@@ -94,7 +96,8 @@ def analysis_report_book(spark: SparkSession, folder: str, dest: str | None = No
     """Run the report book over the tables in ``folder`` and write each result
     to ``<dest>/<report>``; returns report, n_rows and path."""
     dest = dest or work_folder(spark, "report_book", folder)
-    return _write_all(spark, report_book(ShopTables.read(spark, folder), as_of), dest, "report")
+    tables = with_lines_joined(ShopTables.read(spark, folder))
+    return _write_all(spark, report_book(tables, as_of), dest, "report")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, dest: str | None = None,

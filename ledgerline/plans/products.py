@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import line_revenue, money, round_ratio
 from ledgerline.model import ShopTables, shop_query
-from ledgerline.operators.lines import completed_orders, join_lines, products_columns
+from ledgerline.operators.lines import completed_lines, products_columns
 
 
 def product_sales(t: ShopTables) -> DataFrame:
     """Per product id over completed orders of any date: distinct orders, units,
     exact revenue, and the sums needed for discounted gross profit."""
-    lines = join_lines(completed_orders(t), t, "product_id", "quantity", "unit_price", "discount")
+    lines = completed_lines(t, (), ("product_id", "quantity", "unit_price", "discount"))
     known = (F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
              & F.col("discount").isNotNull())
     lines = lines.withColumn("rev", line_revenue()).withColumn(

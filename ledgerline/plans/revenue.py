@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import (day_number, line_list_revenue, line_profit, line_revenue,
                                   money, round_ratio, year_month)
 from ledgerline.model import ShopTables, shop_query
-from ledgerline.operators.lines import (completed_orders, customers_once, join_lines,
+from ledgerline.operators.lines import (completed_lines, customers_once, join_lines,
                                         products_columns)
 
 #: Line columns revenue needs; reports that group by product add product_id.
@@ -32,15 +32,13 @@ def _dated_lines(t: ShopTables, *order_cols: str, item_cols=_REV) -> DataFrame:
 
     Only the columns a report uses are carried into the dedup, which hashes
     every carried column."""
-    orders = completed_orders(t, "order_date", *order_cols, dated=True)
-    lines = join_lines(orders, t, *item_cols)
+    lines = completed_lines(t, ("order_date", *order_cols), item_cols, dated=True)
     return lines.withColumn("rev", line_revenue())
 
 
 def _lines(t: ShopTables, *order_cols: str, item_cols=_REV) -> DataFrame:
     """Completed orders of any date joined to their distinct lines, with ``rev``."""
-    orders = completed_orders(t, *order_cols)
-    lines = join_lines(orders, t, *item_cols)
+    lines = completed_lines(t, order_cols, item_cols)
     return lines.withColumn("rev", line_revenue())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import line_revenue, round_ratio
 from ledgerline.model import RFM_AS_OF, ShopTables, shop_query
-from ledgerline.operators.lines import completed_orders, customers_once, join_lines
+from ledgerline.operators.lines import completed_lines, customers_once
 from ledgerline.operators.selection import with_tiles
 from ledgerline.session import stored
 
@@ -47,8 +47,8 @@ def _metrics_from_orders(per_order: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def _rfm_lines(t: ShopTables) -> DataFrame:
-    orders = completed_orders(t, "customer_id", "order_date", dated=True, with_customer=True)
-    lines = join_lines(orders, t, "quantity", "unit_price", "discount")
+    lines = completed_lines(t, ("customer_id", "order_date"), ("quantity", "unit_price", "discount"),
+                            dated=True, with_customer=True)
     return lines.withColumn("rev", line_revenue())
 
 

@@ -9,13 +9,15 @@ and the product taxonomy are the shop's standard test-data settings.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import ShopTables, shop_query
 from ledgerline.operators.draws import choose, seasonal_dates, uniform, weighted_choice
-from ledgerline.operators.ranking import global_rank
+from ledgerline.operators.ranking import global_rank, in_order, numbered
 from ledgerline.sources.shop_files import CSV_OPTIONS
 
 START = dt.date(2024, 1, 1)
@@ -164,9 +166,10 @@ def generate_orders(customers: DataFrame, n: int = 5000, seed: int = 42) -> Data
 
 def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
     """One to five distinct products per order, drawn uniformly without
-    replacement (Floyd's algorithm over the product index, as an array
-    aggregate per order), with weighted quantity and discount and the catalogue
-    price. Line ids are consecutive in order of order_id, then line."""
+    replacement (Floyd's algorithm over the product index), with weighted quantity
+    and discount and the catalogue price. Line ids are consecutive in order of
+    order_id, then line: only the order ids are sorted, and their lines numbered
+    as they are made."""
     n_products = products.count()
     indexed = global_rank(products.select("product_id", "price"),
                           [F.col("product_id").asc()], "pidx")
@@ -176,29 +179,27 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
 
     k = F.least(choose(u("basket"), list(BASKET_WEIGHTS), list(BASKET_WEIGHTS.values())),
                 F.lit(n_products))
-    steps = F.sequence(F.lit(n_products) - k, F.lit(n_products - 1))
-
-    def floyd(acc, j):
-        t = F.floor(uniform(seed, "product_pick", F.col("order_id"), j) * (j + 1)).cast("long")
-        return F.when(F.array_contains(acc, t), F.concat(acc, F.array(j.cast("long")))
-                      ).otherwise(F.concat(acc, F.array(t)))
-
-    chosen = F.aggregate(steps, F.array().cast("array<long>"), floyd)
-    picks = orders.select("order_id", F.posexplode(chosen).alias("line", "pidx"))
-    lines = picks.join(indexed, "pidx")
+    baskets = in_order(orders.select("order_id"), [F.col("order_id").asc()]).withColumn("k", k)
+    picks: list[str] = []
+    for i in range(max(BASKET_WEIGHTS)):
+        j = F.lit(n_products) - F.col("k") + i
+        t = F.floor(uniform(seed, "product_pick", "order_id", j) * (j + 1)).cast("long")
+        taken = reduce(or_, [t == F.col(p) for p in picks], F.lit(False))
+        baskets = baskets.withColumn(f"pick{i}", F.when(F.col("k") > i, F.when(taken, j.cast("long")).otherwise(t)))
+        picks.append(f"pick{i}")
+    baskets = baskets.select("order_id", F.slice(F.array(*picks), 1, F.col("k")).alias("chosen"))
+    lines = numbered(baskets.checkpoint(eager=True).select("order_id", F.posexplode("chosen").alias("line", "pidx")), "n")
+    lines = lines.join(indexed, "pidx")
     def key(purpose):
         return uniform(seed, purpose, "order_id", "line")
 
-    lines = lines.select(
-        "order_id", "line", "product_id",
+    return lines.select(
+        F.format_string("OI%07d", F.col("n")).alias("order_item_id"), "order_id", "product_id",
         choose(key("quantity"), list(QUANTITY_WEIGHTS), list(QUANTITY_WEIGHTS.values()))
         .cast("int").alias("quantity"),
         F.col("price").alias("unit_price"),
         choose(key("discount"), list(DISCOUNT_WEIGHTS), list(DISCOUNT_WEIGHTS.values()))
         .cast("decimal(5,4)").alias("discount"))
-    ranked = global_rank(lines, [F.col("order_id").asc(), F.col("line").asc()], "n")
-    return ranked.select(F.format_string("OI%07d", F.col("n")).alias("order_item_id"),
-                         "order_id", "product_id", "quantity", "unit_price", "discount")
 
 
 def generate_shop_dataset(spark: SparkSession, dest: str, n_customers: int = 1000,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerline import SalesFilter
 from ledgerline.model import ShopTables
+from ledgerline.operators.lines import with_lines_joined
 from ledgerline.plans import dashboard, jobs, retention, revenue, rfm
 
 from conftest import as_bag
@@ -41,3 +42,21 @@ def test_quick_start_reports_on_what_it_loaded(spark, scratch):
     assert {r[0] for r in first} <= {"West", "East", "South", "Midwest"}
     for name in jobs.core_reports(ShopTables.read(spark, f"{scratch}/a/tables")):
         assert spark.read.parquet(f"{scratch}/a/reports/{name}").count() > 0
+
+
+def test_reports_share_one_join_of_orders_and_lines(spark):
+    customers = spark.createDataFrame([("c1", "A", "West"), ("c2", "B", None)], "customer_id string, name string, region string")
+    orders = spark.createDataFrame(
+        [("o1", "c1", "Delivered", "2025-01-02"), ("o1", "c1", "Delivered", "2025-01-02"), ("o2", "c2", "Shipped", None),
+         ("o3", "c1", "Returned", "2025-02-02")], "order_id string, customer_id string, status string, d string")
+    items = spark.createDataFrame(
+        [("i1", "o1", "p1", 1), ("i2", "o1", "p1", 1), ("i2", "o1", "p1", 1), ("i3", "o2", "p1", 2), ("i4", "o3", "p1", 5)],
+        "order_item_id string, order_id string, product_id string, quantity int")
+    t = ShopTables.of(customers, customers, orders.selectExpr("*", "cast(d as date) order_date"),
+                      items.selectExpr("*", "cast(10 as decimal(12,2)) unit_price", "cast(0 as decimal(6,4)) discount"))
+    joined = with_lines_joined(t)
+    by_region = revenue.revenue_by_region(joined)
+    assert as_bag(by_region.collect()) == as_bag(revenue.revenue_by_region(t).collect())
+    assert {r["region"]: r["total_revenue"] for r in by_region.collect()} == {"West": 20.0, None: 20.0}
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (revenue.revenue_by_region(t), by_region)]
+    assert joins == [2, 1]
